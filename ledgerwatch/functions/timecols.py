@@ -18,7 +18,7 @@ US_PER_SECOND = 1_000_000
 
 def micros(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
 
 def us(delta: timedelta) -> int:
