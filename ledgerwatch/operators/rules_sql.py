@@ -33,10 +33,20 @@ own AS (SELECT account_no FROM house_accounts)
 """
 
 
+BODIES = {}
+
+
 def _with(body: str) -> str:
     return "WITH " + SCREEN_CTE + body
 
 
+def as_cte(sql: str) -> str:
+    """A rule's query as a self-contained subquery over the screen CTEs."""
+    body = sql[len("WITH " + SCREEN_CTE):]
+    body = body.strip()
+    return ("WITH " + body.lstrip(",").strip()) if body.startswith(",") else body
+
+
 NEGATIVE_BALANCE_SQL = _with("SELECT txn_id, account_id FROM per WHERE balance < 0")
 
 TIER1_BALANCE_SQL = _with(

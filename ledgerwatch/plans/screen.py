@@ -22,6 +22,7 @@ from ledgerwatch.operators.rules import ACCOUNT_FLAGS, ROW_FLAGS, ALL_FLAGS, RUL
 from ledgerwatch.plans import flags as flagplans
 from ledgerwatch.plans import period as periodplans
 from ledgerwatch.plans import reports, scoring
+from ledgerwatch.session import shared_dir
 from ledgerwatch.sources.exports import Inputs
 
 log = logging.getLogger("ledgerwatch")
@@ -55,7 +56,9 @@ class Screening:
     # ------------------------------------------------------------ ledger
     @cached_property
     def dimension(self) -> DataFrame:
-        return cleaning.account_dimension(self.inputs.signups, self.inputs.profiles)
+        """The account dimension, materialised once: the ledger, the cross-account rules
+        and the account report all read it."""
+        return _materialise(cleaning.account_dimension(self.inputs.signups, self.inputs.profiles))
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -63,9 +66,14 @@ class Screening:
 
     @cached_property
     def screening_ledger(self) -> DataFrame:
-        """Enriched ledger with the rules' extra attributes and row classes, persisted."""
+        """Enriched ledger with the rules' extra attributes and row classes.
+
+        Materialised once per run as a reliable checkpoint in the shared checkpoint
+        folder: every rule then plans from a small leaf instead of re-analysing the
+        cleaning lineage, and a lost executor does not send the run back to the raw
+        exports."""
         df = cleaning.screening_ledger(self.ledger, self.dimension)
-        return periodplans.with_flows(df, self.config).persist(StorageLevel.MEMORY_AND_DISK)
+        return _materialise(periodplans.with_flows(df, self.config))
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -91,7 +99,7 @@ class Screening:
     @cached_property
     def flagged(self) -> DataFrame:
         """Period rows with the 23 row flags, persisted once for all reports."""
-        return flagplans.flag_transactions(self.context).persist(StorageLevel.MEMORY_AND_DISK)
+        return _materialise(flagplans.flag_transactions(self.context))
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -137,12 +145,19 @@ class Screening:
         return reports.risk_trend(self.scored_rows)
 
     def release(self) -> None:
-        """Drop this run's persisted data."""
+        """Drop this run's cached blocks (checkpoint files stay with the checkpoint folder)."""
         for name in ("flagged", "screening_ledger"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Persist ``df`` once and cut its lineage with a reliable checkpoint."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=True)
+
+
 def write_reports(run: Screening, out_dir: str, run_date: date, fmt: str = "parquet") -> dict[str, str]:
     """Write the transaction, account and summary reports under ``run_date``.
 
