@@ -277,9 +277,9 @@ def rapid_cashout(ctx: RuleContext, min_amount=5_000_000, similarity_score=0.9,
                   window=timedelta(hours=24), account_age=timedelta(days=30)) -> DataFrame:
     """Big inflows into young tier-3 accounts cashed out within a day."""
     cfg = ctx.config
-    latest = ctx.period.agg(F.max("booked_at").alias("_latest"))
-    young = ctx.period.crossJoin(F.broadcast(latest)).filter(
-        _false_if_null((F.col("tier") == 3) & (F.col("opened_at") >= F.col("_latest") - _interval(account_age))))
+    latest = ctx.period.agg(F.max("booked_at")).scalar()
+    young = ctx.period.filter(
+        _false_if_null((F.col("tier") == 3) & (F.col("opened_at") >= latest - _interval(account_age))))
     rows = young.select(
         "account_id", "txn_id", "us", "amount",
         (F.col("is_in") & (F.col("amount") > _dec(min_amount)) & _not_own("sender_account", cfg)).alias("is_trigger"),
@@ -423,10 +423,10 @@ def dormant_reactivation(ctx: RuleContext, threshold=180) -> DataFrame:
     summary = joined.groupBy("account_id", "d1").agg(
         F.sum(F.when(F.col("txn_date") == F.col("d1"), F.col("count"))).alias("n1"),
         F.max(F.when(F.col("txn_date") < F.col("d1"), F.col("txn_date"))).alias("d2"))
-    first = ctx.period.agg(F.min("booked_at").alias("_lo"))
+    first = ctx.period.agg(F.min("booked_at")).scalar()
     gap = F.when(F.col("n1") >= 2, F.lit(0)).otherwise(F.datediff("d1", "d2"))
-    return summary.crossJoin(F.broadcast(first)).filter(
-        _false_if_null((gap > threshold) & (F.col("d1").cast("timestamp_ntz") >= F.col("_lo")))
+    return summary.filter(
+        _false_if_null((gap > threshold) & (F.col("d1").cast("timestamp_ntz") >= first))
     ).select("account_id")
 
 
@@ -440,10 +440,11 @@ def surge_days(ctx: RuleContext, method="hybrid", historical_days=90, multiplier
     if method not in SURGE_METHODS:
         raise ValueError(f"unknown surge method {method!r}; expected one of {SURGE_METHODS}")
     day = us(DAY)
-    bounds = ctx.period.agg(F.min("us").alias("_lo"), F.max("us").alias("_hi"))
-    bounds = bounds.withColumn("_n", F.greatest(F.floor((F.col("_hi") - F.col("_lo")) / day), F.lit(1)))
-    base = ctx.history.filter(F.col("is_out")).crossJoin(F.broadcast(bounds)).filter(
-        (F.col("us") >= F.col("_hi") - (F.col("_n") + historical_days) * day) & (F.col("us") < F.col("_lo")))
+    lo = ctx.period.agg(F.min("us")).scalar()
+    hi = ctx.period.agg(F.max("us")).scalar()
+    n = F.greatest(F.floor((hi - lo) / day), F.lit(1))
+    base = ctx.history.filter(F.col("is_out")).filter(
+        (F.col("us") >= hi - (n + historical_days) * day) & (F.col("us") < lo))
     base_days = base.groupBy("account_id", "txn_date").agg(
         F.count("*").alias("c"), F.sum("amount").alias("v"))
     stats = base_days.groupBy("account_id").agg(

@@ -49,22 +49,20 @@ def account_flag_matrix(ctx: RuleContext, rollup: DataFrame, account_flags: dict
 
 def flag_summary(flagged: DataFrame, matrix: DataFrame) -> DataFrame:
     """Per flag: accounts flagged, rows flagged and their total amount (null row figures
-    for the account-level flags)."""
-    accounts = matrix.agg(*[F.sum(f).cast("long").alias(f"a_{i}") for i, f in enumerate(ALL_FLAGS)])
-    rows = flagged.agg(*[F.count_if(F.col(f)).alias(f"c_{i}") for i, f in enumerate(ALL_FLAGS) if f in ROW_FLAGS],
-                       *[F.coalesce(F.sum(F.when(F.col(f), F.col("amount"))), F.lit(0)).cast(TOTAL).alias(f"v_{i}")
-                         for i, f in enumerate(ALL_FLAGS) if f in ROW_FLAGS])
-    both = accounts.crossJoin(rows)
-    entries = []
-    for i, f in enumerate(ALL_FLAGS):
-        if f in ACCOUNT_FLAGS:
-            entries.append(f"'{f}', a_{i}, cast(null as bigint), cast(null as decimal(30,2))")
-        else:
-            entries.append(f"'{f}', a_{i}, c_{i}, v_{i}")
-    stacked = both.selectExpr(
-        f"stack({len(ALL_FLAGS)}, {', '.join(entries)}) as (flag_name, accounts_flagged, txn_count, txn_value)")
-    return stacked.select(F.col("flag_name"), F.coalesce("accounts_flagged", F.lit(0)).cast("long").alias("accounts_flagged"),
-                          "txn_count", "txn_value")
+    for the account-level flags).  Both sides are one-row aggregates, unpivoted to one
+    row per flag and joined on the flag name."""
+    accounts = matrix.agg(*[F.sum(f).cast("long").alias(f) for f in ALL_FLAGS])
+    accounts = accounts.selectExpr(
+        f"stack({len(ALL_FLAGS)}, {', '.join(f"'{f}', {f}" for f in ALL_FLAGS)}) as (flag_name, accounts_flagged)")
+    rows = flagged.agg(*[F.count_if(F.col(f)).alias(f"c_{f}") for f in ROW_FLAGS],
+                       *[F.coalesce(F.sum(F.when(F.col(f), F.col("amount"))), F.lit(0)).cast(TOTAL).alias(f"v_{f}")
+                         for f in ROW_FLAGS])
+    rows = rows.selectExpr(
+        f"stack({len(ROW_FLAGS)}, {', '.join(f"'{f}', c_{f}, v_{f}" for f in ROW_FLAGS)}) "
+        "as (flag_name, txn_count, txn_value)")
+    return accounts.join(rows, "flag_name", "left").select(
+        "flag_name", F.coalesce("accounts_flagged", F.lit(0)).cast("long").alias("accounts_flagged"),
+        "txn_count", "txn_value")
 
 
 def summary_report(weights: DataFrame, summary: DataFrame) -> DataFrame:

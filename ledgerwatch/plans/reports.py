@@ -16,10 +16,10 @@ def risk_distribution(account_risk: DataFrame) -> DataFrame:
     spark = account_risk.sparkSession
     levels = spark.createDataFrame([(lv, i) for i, lv in enumerate(LEVELS)], "risk_level string, _o int")
     counts = account_risk.groupBy("risk_level").agg(F.count("*").alias("accounts"))
-    total = account_risk.agg(F.count("*").alias("_all"))
-    out = levels.join(counts, "risk_level", "left").crossJoin(F.broadcast(total))
+    total = account_risk.agg(F.count("*")).scalar()
+    out = levels.join(counts, "risk_level", "left")
     accounts = F.coalesce(F.col("accounts"), F.lit(0)).cast("long")
-    share = F.when(F.col("_all") == 0, F.lit(0.0)).otherwise(accounts / F.col("_all"))
+    share = F.when(total == 0, F.lit(0.0)).otherwise(accounts / total)
     return out.select("risk_level", accounts.alias("accounts"), share.alias("share"), "_o") \
         .orderBy("_o").drop("_o")
 

@@ -1,9 +1,9 @@
 """Weighted risk score and level for rows and accounts.
 
 ``score = 100 * sum(weight of each flag set) / sum(all weights)``.  The weight table
-is folded into one row (a proven size of one) and broadcast, so scoring is a plain
-projection; duplicate names or a zero total fail the job through ``raise_error``
-without collecting anything to the Spark driver.
+is read through two scalar subqueries (the checked total and a name-to-weight map),
+so scoring is a plain projection; duplicate names or a zero total fail the job
+through ``raise_error`` without collecting anything to the Spark driver.
 """
 
 from __future__ import annotations
@@ -16,18 +16,18 @@ from ledgerwatch.config import ScreenConfig
 DEFAULT_LEVELS = ScreenConfig.__dataclass_fields__["risk_levels"].default
 
 
-def weight_row(weights: DataFrame, flags) -> DataFrame:
-    """One row: the total weight (checked) and one ``w_<flag>`` column per flag."""
-    agg = weights.agg(
-        F.sum("weight").alias("_total"),
-        F.count("*").alias("_n"),
-        F.count_distinct("flag_name").alias("_names"),
-        *[F.coalesce(F.sum(F.when(F.col("flag_name") == f, F.col("weight"))), F.lit(0.0)).alias(f"w_{f}")
-          for f in flags])
-    total = (F.when(F.col("_n") != F.col("_names"), F.raise_error(F.lit("weight table repeats a flag name")))
-             .when(F.coalesce(F.col("_total"), F.lit(0.0)) == 0, F.raise_error(F.lit("total rule weight is zero")))
-             .otherwise(F.col("_total")))
-    return agg.select(total.alias("_total"), *[f"w_{f}" for f in flags])
+def weight_scalars(weights: DataFrame):
+    """The checked total weight and the name-to-weight map, as scalar subqueries.
+
+    The weight table is the rule catalogue (one row per rule), so folding it into one
+    map is bounded by the number of rules."""
+    checked = weights.agg(
+        F.when(F.count("*") != F.count_distinct("flag_name"),
+               F.raise_error(F.lit("weight table repeats a flag name")))
+        .when(F.coalesce(F.sum("weight"), F.lit(0.0)) == 0, F.raise_error(F.lit("total rule weight is zero")))
+        .otherwise(F.sum("weight")).alias("total"))
+    mapping = weights.agg(F.map_from_entries(F.collect_list(F.struct("flag_name", "weight"))).alias("w"))
+    return checked.scalar(), mapping.scalar()
 
 
 def risk_level(score: Column, levels=DEFAULT_LEVELS) -> Column:
@@ -39,14 +39,12 @@ def risk_level(score: Column, levels=DEFAULT_LEVELS) -> Column:
 
 def with_score(df: DataFrame, weights: DataFrame, flags, as_bool: bool, levels=DEFAULT_LEVELS) -> DataFrame:
     """Add ``risk_score`` and ``risk_level`` over the flag columns ``flags`` of ``df``."""
-    row = F.broadcast(weight_row(weights, flags))
-    scored = df.crossJoin(row)
-    terms = [F.when(F.col(f) if as_bool else (F.col(f) == 1), F.col(f"w_{f}")).otherwise(F.lit(0.0))
+    total, mapping = weight_scalars(weights)
+    terms = [F.when(F.col(f) if as_bool else (F.col(f) == 1),
+                    F.coalesce(F.try_element_at(mapping, F.lit(f)), F.lit(0.0))).otherwise(F.lit(0.0))
              for f in flags]
     weighted = terms[0]
     for t in terms[1:]:
         weighted = weighted + t
-    score = (F.lit(100.0) * weighted) / F.col("_total")
-    scored = scored.withColumn("risk_score", score)
-    return scored.withColumn("risk_level", risk_level(F.col("risk_score"), levels)) \
-        .drop("_total", *[f"w_{f}" for f in flags])
+    scored = df.withColumn("risk_score", (F.lit(100.0) * weighted) / total)
+    return scored.withColumn("risk_level", risk_level(F.col("risk_score"), levels))
