@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.config import ScreenConfig
 from ledgerwatch.functions import text
+from ledgerwatch.session import materialise
 
 POSTING_COLUMNS = ["txn_id", "account_id", "booked_at", "signed_amount", "balance", "notes",
                    "txn_type", "channel", "product"]
@@ -153,35 +154,31 @@ def reversal_tokens(postings: DataFrame, config: ScreenConfig | None = None) ->
 def token_matches(originals: DataFrame, tokens: DataFrame, config: ScreenConfig | None) -> DataFrame:
     """Transaction ids of originals whose narration contains any token (case-sensitive).
 
-    Containment is an equi-join, not a nested loop: each token is keyed by its first
-    ``k`` characters (the whole token when shorter), each narration is exploded into its
-    substrings of every key length in use, and candidates are confirmed by comparing the
-    full token at the matching position.  The token table is broadcast only while its
-    measured row count stays under ``token_broadcast_limit``; beyond that the join
-    shuffles.  The one driver action here fetches the per-length token counts (at most
-    ``k`` rows).
+    Containment is an equi-join, not a nested loop.  Each token is keyed by its first
+    ``k`` characters (the whole token when shorter).  Each narration yields its
+    overlapping substrings of every key length in use, produced inside the JVM by a
+    zero-width look-ahead (``regexp_extract_all``), so the exploded rows hold only an
+    id and a ``k``-character key.  Keys are probed against the token table, and the few
+    candidate (narration, token) pairs are confirmed with ``contains`` after joining
+    the narration back by id.  The token table is broadcast only while its measured
+    row count stays under ``token_broadcast_limit``; beyond that the join shuffles.  The
+    one driver action here fetches the per-length token counts (at most ``k`` rows).
     """
     k = config.token_key_length if config else 8
     limit = config.token_broadcast_limit if config else 2_000_000
-    keyed = tokens.select(
-        "token", F.least(F.length("token"), F.lit(k)).alias("key_len"),
-        F.substring("token", 1, k).alias("key"))
-    per_length = {r["key_len"]: r["n"] for r in keyed.groupBy("key_len").agg(F.count("*").alias("n")).collect()}
+    keyed = tokens.select("token", F.substring("token", 1, k).alias("key"))
+    per_length = {r["n"]: r["c"] for r in keyed.groupBy(F.length("key").alias("n"))
+                  .agg(F.count("*").alias("c")).collect()}
     if not per_length:
         return originals.sparkSession.createDataFrame([], "txn_id bigint")
-    grams = []
-    for n in sorted(per_length):
-        grams.append(F.expr(
-            f"case when length(notes) >= {n} then transform(sequence(1, length(notes) - {n} + 1), "
-            f"i -> named_struct('key_len', {n}, 'pos', i, 'key', substr(notes, i, {n}))) "
-            f"else array() end"))
+    grams = [F.regexp_extract_all("notes", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in sorted(per_length)]
     exploded = originals.filter(F.col("notes").isNotNull()).select(
-        "txn_id", "notes", F.explode(F.concat(*grams) if len(grams) > 1 else grams[0]).alias("g"))
-    exploded = exploded.select("txn_id", "notes", "g.key_len", "g.pos", "g.key")
+        "txn_id", F.explode(F.concat(*grams) if len(grams) > 1 else grams[0]).alias("key"))
     side = F.broadcast(keyed) if sum(per_length.values()) <= limit else keyed
-    hits = exploded.join(side, ["key_len", "key"]).filter(
-        F.expr("substr(notes, pos, length(token)) = token"))
-    return hits.select("txn_id").distinct()
+    candidates = exploded.join(side, "key").select("txn_id", "token").distinct()
+    confirmed = candidates.join(originals.select("txn_id", "notes"), "txn_id") \
+        .filter(F.col("notes").contains(F.col("token")))
+    return confirmed.select("txn_id").distinct()
 
 
 def _reversed_ids(noise_free: DataFrame, config: ScreenConfig | None) -> DataFrame:
@@ -232,8 +229,12 @@ def parse_narration(postings: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the cleaned ledger
 
 def clean_ledger(postings: DataFrame, loans: DataFrame, config: ScreenConfig | None = None) -> DataFrame:
-    """Original postings with status, category, counterparties and derived fields."""
-    noise_free = drop_noise(postings)
+    """Original postings with status, category, counterparties and derived fields.
+
+    The distinct, noise-free postings feed six branches (originals, adjustment keys,
+    system reversals, reversal ids, tokens and the token probe), so they are
+    deduplicated once and materialised; every branch reads that result."""
+    noise_free = materialise(drop_noise(postings))
     df = _with_status(noise_free, config)
     df = _with_category(df, loans)
     df = df.withColumns({

@@ -22,7 +22,7 @@ from ledgerwatch.operators.rules import ACCOUNT_FLAGS, ROW_FLAGS, ALL_FLAGS, RUL
 from ledgerwatch.plans import flags as flagplans
 from ledgerwatch.plans import period as periodplans
 from ledgerwatch.plans import reports, scoring
-from ledgerwatch.session import shared_dir
+from ledgerwatch.session import materialise
 from ledgerwatch.sources.exports import Inputs
 
 log = logging.getLogger("ledgerwatch")
@@ -152,10 +152,7 @@ class Screening:
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Persist ``df`` once and cut its lineage with a reliable checkpoint."""
-    spark = df.sparkSession
-    shared_dir(spark)
-    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=True)
+    return materialise(df)
 
 
 def write_reports(run: Screening, out_dir: str, run_date: date, fmt: str = "parquet") -> dict[str, str]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the screening jobs rely on; a cluster's own defaults for anything else stand.
 RECOMMENDED_CONF = {
@@ -46,3 +47,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return "/".join([base.rstrip("/"), *parts])
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
+    checkpoint folder.
+
+    Used where one result feeds many branches of a run: each branch then reads the
+    checkpoint instead of recomputing (and re-shuffling) its inputs, plans stay small,
+    and a lost executor does not send the run back to the raw exports."""
+    shared_dir(df.sparkSession)
+    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=True)
