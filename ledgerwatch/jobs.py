@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.config import Period, ScreenConfig
 from ledgerwatch.operators import cleaning
 from ledgerwatch.operators.rules import ROW_FLAGS
+from ledgerwatch.plans import analytics
 from ledgerwatch.plans import period as periodplans
 from ledgerwatch.plans.screen import Screening, read_report, write_reports as _write_reports, screen as _screen
 from ledgerwatch.session import shared_dir
@@ -211,3 +212,42 @@ def write_reports(spark, data_dir):
     run = screening(spark, data_dir)
     paths = _write_reports(run, reports_dir(spark), RUN_DATE)
     return read_report(spark, paths["transactions"], RUN_DATE)
+
+
+# ------------------------------------------------------------------ audits and analyses
+
+def reversal_audit(spark, data_dir):
+    return analytics.reversal_audit(_postings(spark, data_dir), INSTITUTION)
+
+
+def ledger_quality(spark, data_dir):
+    i = _inputs(spark, data_dir, ["postings", "loans", "signups", "profiles"])
+    ledger = cleaning.clean_ledger(i.postings, i.loans, INSTITUTION)
+    dim = cleaning.account_dimension(i.signups, i.profiles)
+    return analytics.ledger_quality(i.postings, i.loans, i.signups, i.profiles, ledger, dim)
+
+
+def daily_account_flows(spark, data_dir):
+    return analytics.daily_account_flows(clean_ledger(spark, data_dir))
+
+
+def counterparty_edges(spark, data_dir):
+    return analytics.counterparty_edges(screening(spark, data_dir).context)
+
+
+def rule_cooccurrence(spark, data_dir):
+    return analytics.rule_cooccurrence(screening(spark, data_dir).matrix)
+
+
+def linked_account_networks(spark, data_dir):
+    i = _inputs(spark, data_dir, ["postings", "loans", "signups", "profiles"])
+    ledger = cleaning.clean_ledger(i.postings, i.loans, INSTITUTION)
+    return analytics.linked_account_networks(cleaning.account_dimension(i.signups, i.profiles), ledger)
+
+
+def distinct_senders_approx(spark, data_dir):
+    return analytics.distinct_senders_approx(clean_ledger(spark, data_dir))
+
+
+def surge_percentile_approx(spark, data_dir):
+    return analytics.surge_percentile_approx(screening(spark, data_dir).context)

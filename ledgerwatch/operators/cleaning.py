@@ -152,7 +152,12 @@ def reversal_tokens(postings: DataFrame, config: ScreenConfig | None = None) ->
 
 
 def token_matches(originals: DataFrame, tokens: DataFrame, config: ScreenConfig | None) -> DataFrame:
-    """Transaction ids of originals whose narration contains any token (case-sensitive).
+    """Transaction ids of originals whose narration contains any token (case-sensitive)."""
+    return token_pairs(originals, tokens, config).select("txn_id").distinct()
+
+
+def token_pairs(originals: DataFrame, tokens: DataFrame, config: ScreenConfig | None) -> DataFrame:
+    """``(txn_id, token)`` for every original whose narration contains the token.
 
     Containment is an equi-join, not a nested loop.  Each token is keyed by its first
     ``k`` characters (the whole token when shorter).  Each narration yields its
@@ -170,7 +175,7 @@ def token_matches(originals: DataFrame, tokens: DataFrame, config: ScreenConfig
     per_length = {r["n"]: r["c"] for r in keyed.groupBy(F.length("key").alias("n"))
                   .agg(F.count("*").alias("c")).collect()}
     if not per_length:
-        return originals.sparkSession.createDataFrame([], "txn_id bigint")
+        return originals.sparkSession.createDataFrame([], "txn_id bigint, token string")
     grams = [F.regexp_extract_all("notes", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in sorted(per_length)]
     exploded = originals.filter(F.col("notes").isNotNull()).select(
         "txn_id", F.explode(F.concat(*grams) if len(grams) > 1 else grams[0]).alias("key"))
@@ -178,7 +183,7 @@ def token_matches(originals: DataFrame, tokens: DataFrame, config: ScreenConfig
     candidates = exploded.join(side, "key").select("txn_id", "token").distinct()
     confirmed = candidates.join(originals.select("txn_id", "notes"), "txn_id") \
         .filter(F.col("notes").contains(F.col("token")))
-    return confirmed.select("txn_id").distinct()
+    return confirmed.select("txn_id", "token")
 
 
 def _reversed_ids(noise_free: DataFrame, config: ScreenConfig | None) -> DataFrame:

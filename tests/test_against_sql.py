@@ -4,7 +4,7 @@ import pytest
 
 from ledgerwatch import jobs
 from ledgerwatch.operators import cleaning_sql, rules_sql
-from ledgerwatch.plans import reports_sql
+from ledgerwatch.plans import analytics_sql, reports_sql
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -26,6 +26,7 @@ CASES = {
     "classify_flows": rules_sql.PERIOD_FLOWS_SQL,
     **rules_sql.RULE_SQL,
     **{k: v for k, v in reports_sql.REPORT_SQL.items() if k not in ("screen", "write_reports")},
+    **analytics_sql.ANALYTICS_SQL,
 }
 
 
