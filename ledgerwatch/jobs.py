@@ -8,6 +8,8 @@ given another; jobs that write use the shared folder named by ``spark.checkpoint
 
 from __future__ import annotations
 
+import hashlib
+import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,12 @@ from pyspark.sql import functions as F
 from ledgerwatch.config import Period, ScreenConfig
 from ledgerwatch.operators import cleaning
 from ledgerwatch.operators.rules import ROW_FLAGS
-from ledgerwatch.plans import analytics
+from ledgerwatch.plans import analytics, backfill
 from ledgerwatch.plans import period as periodplans
 from ledgerwatch.plans.screen import Screening, read_report, write_reports as _write_reports, screen as _screen
 from ledgerwatch.session import shared_dir
-from ledgerwatch.sources.exports import load_inputs
+from ledgerwatch.sources import tables
+from ledgerwatch.sources.exports import load_inputs, scan_folder as read_folder
 
 # The institution whose exports these jobs screen: its name as written in narrations
 # and its registered organisation name.  Own accounts come from house_accounts.
@@ -251,3 +254,40 @@ def distinct_senders_approx(spark, data_dir):
 
 def surge_percentile_approx(spark, data_dir):
     return analytics.surge_percentile_approx(screening(spark, data_dir).context)
+
+
+# ------------------------------------------------------------------ maintained tables and backfills
+
+def _table_dir(spark, kind: str, data_dir: str) -> str:
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return shared_dir(spark, "ledgerwatch", kind, key)
+
+
+def ingest_ledger(spark, data_dir):
+    """Merge the postings and loan exports into the deduplicated ledger table."""
+    i = _inputs(spark, data_dir, ["postings", "loans"])
+    table = _table_dir(spark, "tables", data_dir)
+    tables.merge_postings(spark, table, i.postings)
+    tables.merge_loans(spark, table, i.loans)
+    return tables.read_ledger(spark, table)
+
+
+def upsert_accounts(spark, data_dir):
+    """Upsert the account dimension built from the sign-up and profile exports."""
+    table = _table_dir(spark, "tables", data_dir)
+    tables.upsert_accounts(spark, table, account_dimension(spark, data_dir))
+    return tables.read_accounts(spark, table)
+
+
+BACKFILL_FIRST, BACKFILL_LAST = date(2026, 6, 1), date(2026, 6, 30)
+
+
+def backfill_screen(spark, data_dir):
+    """Account scores for every run date of June 2026, each screening the week before it."""
+    base = screening(spark, data_dir)
+    return backfill.backfill(base, _table_dir(spark, "backfill", data_dir), BACKFILL_FIRST, BACKFILL_LAST)
+
+
+def scan_folder(spark, folder):
+    """Every postings file anywhere under ``folder`` as one table."""
+    return read_folder(spark, folder, "postings")

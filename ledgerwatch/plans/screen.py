@@ -46,12 +46,20 @@ def own_accounts(house_accounts: DataFrame, limit: int = OWN_ACCOUNT_LIMIT) -> t
 class Screening:
     """One screening run over ``inputs`` for ``period``."""
 
-    def __init__(self, inputs: Inputs, config: ScreenConfig, period: Period):
+    def __init__(self, inputs: Inputs, config: ScreenConfig, period: Period, base: "Screening | None" = None):
         if inputs.house_accounts is not None and not config.own_accounts:
             config = config.with_own_accounts(own_accounts(inputs.house_accounts))
         self.inputs = inputs
         self.config = config
         self.period = period
+        if base is not None:
+            # The cleaned ledger does not depend on the period: share it between runs.
+            self.__dict__["dimension"] = base.dimension
+            self.__dict__["screening_ledger"] = base.screening_ledger
+
+    def for_period(self, period: Period) -> "Screening":
+        """Another run over the same inputs and cleaned ledger, for ``period``."""
+        return Screening(self.inputs, self.config, period, base=self)
 
     # ------------------------------------------------------------ ledger
     @cached_property
@@ -144,6 +152,10 @@ class Screening:
     def risk_trend(self) -> DataFrame:
         return reports.risk_trend(self.scored_rows)
 
+    def release_flags(self) -> None:
+        if "flagged" in self.__dict__:
+            self.__dict__["flagged"].unpersist()
+
     def release(self) -> None:
         """Drop this run's cached blocks (checkpoint files stay with the checkpoint folder)."""
         for name in ("flagged", "screening_ledger"):
