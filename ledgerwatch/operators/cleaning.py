@@ -186,13 +186,24 @@ def token_pairs(originals: DataFrame, tokens: DataFrame, config: ScreenConfig |
     return confirmed.select("txn_id", "token")
 
 
+def reversed_by(originals: DataFrame, entries: DataFrame, config: ScreenConfig | None,
+                covering: DataFrame | None = None) -> DataFrame:
+    """Ids of ``originals`` reversed by the reversal entries among ``entries`` (both
+    distinct, noise-free postings): by adjustment key, by id named in a system
+    reversal (unless an adjustment in ``covering``, default ``entries``, shares its key)
+    or by a free-text token contained in the narration."""
+    covering = entries if covering is None else covering
+    by_adjustment = _abs_key(originals).join(_adjustment_keys(entries), _KEY, "left_semi").select("txn_id")
+    system = _abs_key(_classified(entries).filter(F.col("reversal_class") == "system")) \
+        .join(_adjustment_keys(covering), _KEY, "left_anti")
+    named = system.select(text.reversal_id().alias("txn_id")).filter(F.col("txn_id").isNotNull())
+    by_id = originals.select("txn_id").join(named, "txn_id", "left_semi")
+    by_token = token_matches(originals, _reversal_tokens(entries, config), config)
+    return by_adjustment.unionByName(by_id).unionByName(by_token).distinct()
+
+
 def _reversed_ids(noise_free: DataFrame, config: ScreenConfig | None) -> DataFrame:
-    originals = _originals(noise_free)
-    by_adjustment = _match_adjustments(noise_free).select("txn_id")
-    by_id = _match_reversal_ids(noise_free).select("txn_id")
-    by_token = token_matches(originals, _reversal_tokens(noise_free, config), config)
-    return by_adjustment.unionByName(by_id).unionByName(by_token).distinct() \
-        .withColumn("is_reversed", F.lit(True))
+    return reversed_by(_originals(noise_free), noise_free, config).withColumn("is_reversed", F.lit(True))
 
 
 def _with_status(noise_free: DataFrame, config: ScreenConfig | None) -> DataFrame:
@@ -240,8 +251,12 @@ def clean_ledger(postings: DataFrame, loans: DataFrame, config: ScreenConfig | N
     system reversals, reversal ids, tokens and the token probe), so they are
     deduplicated once and materialised; every branch reads that result."""
     noise_free = materialise(drop_noise(postings))
-    df = _with_status(noise_free, config)
-    df = _with_category(df, loans)
+    return ledger_rows(_with_status(noise_free, config), loans)
+
+
+def ledger_rows(originals_with_status: DataFrame, loans: DataFrame) -> DataFrame:
+    """Cleaned-ledger rows from original postings that already carry ``status``."""
+    df = _with_category(originals_with_status, loans)
     df = df.withColumns({
         "ledger_type": F.when(F.col("signed_amount") < 0, F.lit("debit")).otherwise(F.lit("credit")),
         "amount": F.abs("signed_amount"),
