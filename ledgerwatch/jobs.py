@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.config import Period, ScreenConfig
 from ledgerwatch.operators import cleaning
 from ledgerwatch.operators.rules import ROW_FLAGS
-from ledgerwatch.plans import analytics, backfill
+from ledgerwatch.plans import analytics, anomaly, backfill
 from ledgerwatch.plans import period as periodplans
 from ledgerwatch.plans.screen import Screening, read_report, write_reports as _write_reports, screen as _screen
 from ledgerwatch.session import shared_dir
@@ -291,3 +291,10 @@ def backfill_screen(spark, data_dir):
 def scan_folder(spark, folder):
     """Every postings file anywhere under ``folder`` as one table."""
     return read_folder(spark, folder, "postings")
+
+
+def account_anomaly_model(spark, data_dir):
+    """Peer-relative anomaly score of every account with successful postings."""
+    i = _inputs(spark, data_dir, ["postings", "loans", "signups", "profiles"])
+    ledger = cleaning.clean_ledger(i.postings, i.loans, INSTITUTION)
+    return anomaly.account_anomaly(ledger, cleaning.account_dimension(i.signups, i.profiles))
