@@ -51,8 +51,9 @@ class ScreenConfig:
     reverse_references: tuple[str, ...] = ()
     # Broadcast the reversal-token table only up to this many tokens.
     token_broadcast_limit: int = 2_000_000
-    # Token prefix length used as the containment join key.
-    token_key_length: int = 8
+    # Longest token prefix used as the containment join key.  Tokens up to this length
+    # are matched whole (a shared prefix such as a reference series stays selective).
+    token_key_length: int = 32
     # Smallest time bucket used to split busy accounts in windowed rules.
     min_bucket: timedelta = timedelta(hours=6)
     # A window's bucket is this many times its reach (look-back plus look-ahead).

@@ -169,7 +169,7 @@ def token_pairs(originals: DataFrame, tokens: DataFrame, config: ScreenConfig |
     row count stays under ``token_broadcast_limit``; beyond that the join shuffles.  The
     one driver action here fetches the per-length token counts (at most ``k`` rows).
     """
-    k = config.token_key_length if config else 8
+    k = config.token_key_length if config else 32
     limit = config.token_broadcast_limit if config else 2_000_000
     keyed = tokens.select("token", F.substring("token", 1, k).alias("key"))
     per_length = {r["n"]: r["c"] for r in keyed.groupBy(F.length("key").alias("n"))
