@@ -167,7 +167,7 @@ def token_pairs(originals: DataFrame, tokens: DataFrame, config: ScreenConfig |
     candidate (narration, token) pairs are confirmed with ``contains`` after joining
     the narration back by id.  The token table is broadcast only while its measured
     row count stays under ``token_broadcast_limit``; beyond that the join shuffles.  The
-    one driver action here fetches the per-length token counts (at most ``k`` rows).
+    one Spark driver action here fetches the per-length token counts (at most ``k`` rows).
     """
     k = config.token_key_length if config else 32
     limit = config.token_broadcast_limit if config else 2_000_000
