@@ -1,8 +1,8 @@
 """Zone-free time arithmetic on ``timestamp_ntz`` columns.
 
 Windows over booking time order by whole microseconds since 1970-01-01 (local bank
-time), computed with ``timestampdiff`` so the result never depends on the session
-time zone.  With integer microseconds an open window end ``(t, t + w]`` is exactly a
+time), computed from the calendar fields so the result never depends on the session
+time zone, also around a clock change.  With integer microseconds an open window end ``(t, t + w]`` is exactly a
 range frame offset of 1.
 """
 
@@ -18,7 +18,8 @@ US_PER_SECOND = 1_000_000
 
 def micros(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    seconds = F.unix_date(c.cast("date")).cast("long") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * US_PER_SECOND + (F.date_part(F.lit("SECOND"), c) * US_PER_SECOND).cast("long")
 
 
 def us(delta: timedelta) -> int:

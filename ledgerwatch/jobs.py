@@ -201,20 +201,17 @@ def risk_trend(spark, data_dir):
 
 # ------------------------------------------------------------------ runs that write
 
-def reports_dir(spark) -> str:
-    return shared_dir(spark, "ledgerwatch", "reports")
-
-
 def screen(spark, data_dir):
     """The daily screen for the reporting week; returns the account report as written."""
-    return _screen(_inputs(spark, data_dir), INSTITUTION, reports_dir(spark), REPORTING_WEEK, RUN_DATE)
+    return _screen(_inputs(spark, data_dir), INSTITUTION, _table_dir(spark, "reports", data_dir), REPORTING_WEEK, RUN_DATE)
 
 
 def write_reports(spark, data_dir):
     """Write the three reports for the reporting week and read the transaction report back."""
     run = screening(spark, data_dir)
-    paths = _write_reports(run, reports_dir(spark), RUN_DATE)
-    return read_report(spark, paths["transactions"], RUN_DATE)
+    folder = _table_dir(spark, "reports", data_dir)
+    _write_reports(run, folder, RUN_DATE)
+    return read_report(spark, folder, "transactions", RUN_DATE)
 
 
 # ------------------------------------------------------------------ audits and analyses

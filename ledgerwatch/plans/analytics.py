@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.config import ScreenConfig
 from ledgerwatch.functions import text
 from ledgerwatch.operators import cleaning
+from ledgerwatch.operators.components import connected_components
 from ledgerwatch.operators.rules import ALL_FLAGS, RuleContext
 from ledgerwatch.schemas import TOTAL
 from ledgerwatch.session import materialise
@@ -102,13 +103,16 @@ def rule_cooccurrence(matrix: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(pairs)}, {entries}) as (flag_a, flag_b, accounts)")
 
 
-def distinct_senders_approx(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct paying accounts per receiver (HyperLogLog++, mergeable
-    map-side, so a receiver paid by millions never gathers its senders in one task)."""
+def distinct_senders_approx(ledger: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Estimated distinct paying accounts per receiver.
+
+    The sketch is merged map-side, so a receiver paid by millions never gathers its
+    senders in one task, and it holds a few senders exactly, so it stays small for the
+    many receivers that have few."""
     paid = ledger.filter((F.col("status") == "successful") & (F.col("category") == "Outflow")
                          & F.col("receiver_account").isNotNull())
     return paid.groupBy("receiver_account").agg(
-        F.approx_count_distinct("account_id", rsd).cast("double").alias("approx_senders"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_registers)).cast("double").alias("approx_senders"))
 
 
 def surge_percentile_approx(ctx: RuleContext, historical_days=90, percentile=0.99,
@@ -128,43 +132,22 @@ def surge_percentile_approx(ctx: RuleContext, historical_days=90, percentile=0.9
         F.percentile_approx(F.col("v").cast("double"), percentile, accuracy).alias("p99_value"))
 
 
-def linked_account_networks(dimension: DataFrame, ledger: DataFrame, max_rounds: int = 64) -> DataFrame:
+def linked_account_networks(dimension: DataFrame, ledger: DataFrame) -> DataFrame:
     """Connected components of accounts linked by a shared identity or by a successful
     transfer between them, at any number of hops.
 
     Identity groups are joined as stars onto their least account (no pairs inside a
-    group).  Labels then shrink to the least reachable account id by alternating a
-    propagation step over the edges with pointer jumping (a label takes its own
-    label's label), which needs about log(diameter) rounds.  Each round is a reliable
-    checkpoint, and the loop stops when no label changes."""
+    group); an account without links is a network of its own."""
     nodes = dimension.select("account_id").distinct()
     ident = dimension.filter(F.col("identity_id").isNotNull()).select("account_id", "identity_id")
     star = ident.groupBy("identity_id").agg(F.min("account_id").alias("hub"))
-    id_edges = ident.join(star, "identity_id").select(F.col("account_id").alias("src"), F.col("hub").alias("dst"))
+    id_edges = ident.join(star, "identity_id").select(F.col("account_id").alias("a"), F.col("hub").alias("b"))
     moved = ledger.filter((F.col("status") == "successful") & F.col("receiver_account").isNotNull()) \
-        .select(F.col("account_id").alias("src"), F.col("receiver_account").alias("dst")).distinct()
-    node_ids = nodes.select(F.col("account_id").alias("src"))
-    moved = moved.join(node_ids, "src", "left_semi") \
-        .join(node_ids.withColumnRenamed("src", "dst"), "dst", "left_semi")
-    one_way = id_edges.unionByName(moved).filter(F.col("src") != F.col("dst"))
-    edges = materialise(one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                        .distinct())
-    labels = materialise(nodes.select("account_id", F.col("account_id").alias("label")))
-    for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("account_id", "src"), "src") \
-            .select(F.col("dst").alias("account_id"), "label")
-        step = labels.unionByName(offers).groupBy("account_id").agg(F.min("label").alias("label"))
-        parent = step.select(F.col("account_id").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "account_id", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        jumped = materialise(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "account_id") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("network_size"))
-    return labels.join(sizes, "label").select("account_id", F.col("label").alias("network_id"), "network_size")
+        .select(F.col("account_id").alias("a"), F.col("receiver_account").alias("b")).distinct()
+    moved = moved.join(nodes.select(F.col("account_id").alias("a")), "a", "left_semi") \
+        .join(nodes.select(F.col("account_id").alias("b")), "b", "left_semi")
+    linked = connected_components(id_edges.unionByName(moved))
+    labels = nodes.join(linked.withColumnRenamed("node", "account_id"), "account_id", "left") \
+        .select("account_id", F.coalesce("component", "account_id").alias("network_id"))
+    sizes = labels.groupBy("network_id").agg(F.count("*").alias("network_size"))
+    return labels.join(sizes, "network_id").select("account_id", "network_id", "network_size")

@@ -45,7 +45,6 @@ def backfill(base: Screening, out_dir: str, first: date, last: date, redo: bool
             .write.mode("overwrite").parquet(f"{out_dir}/run_date={d.isoformat()}")
         spark.createDataFrame([(d, datetime.now())], "run_date date, completed_at timestamp") \
             .write.mode("overwrite").parquet(f"{out_dir}/_completed/run_date={d.isoformat()}")
-        run.release_flags()
 
     todo = [d for d in run_dates(first, last) if redo or not done(d)]
     with ThreadPoolExecutor(max_workers=workers) as pool:

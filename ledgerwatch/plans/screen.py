@@ -1,8 +1,8 @@
 """The daily screening run: raw exports in, scored reports out.
 
 ``Screening`` builds every intermediate result lazily and only once, so that rules and
-reports that share an input share its plan (and its persisted data).  The cleaned,
-enriched ledger and the flagged period are persisted once per run.
+reports that share an input share its plan (and its stored data).  The cleaned,
+enriched ledger, the reporting period's rows and the flagged period are each written once per run.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import time
 from datetime import date
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +65,7 @@ class Screening:
     def dimension(self) -> DataFrame:
         """The account dimension, materialised once: the ledger, the cross-account rules
         and the account report all read it."""
-        return _materialise(cleaning.account_dimension(self.inputs.signups, self.inputs.profiles))
+        return materialise(cleaning.account_dimension(self.inputs.signups, self.inputs.profiles))
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -81,7 +80,7 @@ class Screening:
         cleaning lineage, and a lost executor does not send the run back to the raw
         exports."""
         df = cleaning.screening_ledger(self.ledger, self.dimension)
-        return _materialise(periodplans.with_flows(df, self.config))
+        return materialise(periodplans.with_flows(df, self.config))
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -89,7 +88,8 @@ class Screening:
 
     @cached_property
     def period_rows(self) -> DataFrame:
-        return periodplans.select_period(self.screening_ledger, self.period)
+        """The reporting period's rows, written once so that no rule scans the history."""
+        return materialise(periodplans.select_period(self.screening_ledger, self.period))
 
     @cached_property
     def context(self) -> RuleContext:
@@ -106,8 +106,8 @@ class Screening:
 
     @cached_property
     def flagged(self) -> DataFrame:
-        """Period rows with the 23 row flags, persisted once for all reports."""
-        return _materialise(flagplans.flag_transactions(self.context))
+        """Period rows with the 23 row flags, written once for all reports."""
+        return materialise(flagplans.flag_transactions(self.context))
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -152,42 +152,26 @@ class Screening:
     def risk_trend(self) -> DataFrame:
         return reports.risk_trend(self.scored_rows)
 
-    def release_flags(self) -> None:
-        if "flagged" in self.__dict__:
-            self.__dict__["flagged"].unpersist()
 
-    def release(self) -> None:
-        """Drop this run's cached blocks (checkpoint files stay with the checkpoint folder)."""
-        for name in ("flagged", "screening_ledger"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+REPORTS = ("transactions", "accounts", "summary")
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    return materialise(df)
+def write_reports(run: Screening, out_dir: str, run_date: date) -> None:
+    """Write the transaction, account and summary reports of ``run_date``.
 
+    Each report is a dataset partitioned by ``run_date``.  A rerun replaces its own date's
+    folder, also when the new report is shorter or empty, and leaves other dates alone."""
+    for name, df in zip(REPORTS, (run.transaction_report(), run.account_risk, run.summary_report())):
+        df.write.mode("overwrite").parquet(report_path(out_dir, name, run_date))
 
-def write_reports(run: Screening, out_dir: str, run_date: date, fmt: str = "parquet") -> dict[str, str]:
-    """Write the transaction, account and summary reports under ``run_date``.
 
-    Each report is a dataset partitioned by ``run_date``; with dynamic partition
-    overwrite a rerun replaces only that date's partition and leaves other dates as
-    they are.  Returns the three dataset paths."""
-    spark = run.flagged.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    paths = {}
-    for name, df in (("transactions", run.transaction_report()),
-                     ("accounts", run.account_risk),
-                     ("summary", run.summary_report())):
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.withColumn("run_date", F.lit(run_date)).write.mode("overwrite") \
-            .partitionBy("run_date").format(fmt).save(path)
-        paths[name] = path
-    return paths
+def report_path(out_dir: str, name: str, run_date: date) -> str:
+    return f"{out_dir.rstrip('/')}/{name}/run_date={run_date.isoformat()}"
 
 
-def read_report(spark, path: str, run_date: date) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("run_date") == F.lit(run_date)).drop("run_date")
+def read_report(spark, out_dir: str, name: str, run_date: date) -> DataFrame:
+    """One report as written for ``run_date``; ``name`` is one of ``REPORTS``."""
+    return spark.read.parquet(report_path(out_dir, name, run_date))
 
 
 def screen(inputs: Inputs, config: ScreenConfig, out_dir: str, period: Period | None = None,
@@ -198,11 +182,10 @@ def screen(inputs: Inputs, config: ScreenConfig, out_dir: str, period: Period |
     period = period or Period.trailing_week()
     run_date = run_date or period.end.date()
     run = Screening(inputs, config, period)
-    paths = write_reports(run, out_dir, run_date)
+    write_reports(run, out_dir, run_date)
     spark = run.flagged.sparkSession
-    counts = read_report(spark, paths["summary"], run_date).select("flag_name", "accounts_flagged", "txn_count")
+    counts = read_report(spark, out_dir, "summary", run_date).select("flag_name", "accounts_flagged", "txn_count")
     for row in counts.collect():
         log.info("rule %s: %s accounts, %s rows", row["flag_name"], row["accounts_flagged"], row["txn_count"])
-    run.release()
     log.info("screen for %s finished in %.1f s", run_date, time.time() - started)
-    return read_report(spark, paths["accounts"], run_date)
+    return read_report(spark, out_dir, "accounts", run_date)

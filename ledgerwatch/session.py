@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the screening jobs rely on; a cluster's own defaults for anything else stand.
@@ -49,12 +50,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
-    checkpoint folder.
+def materialise(df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Compute ``df`` once, as a Parquet table of its own in the shared checkpoint folder.
 
-    Used where one result feeds many branches of a run: each branch then reads the
-    checkpoint instead of recomputing (and re-shuffling) its inputs, plans stay small,
-    and a lost executor does not send the run back to the raw exports."""
-    shared_dir(df.sparkSession)
-    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=True)
+    Used where one result feeds many branches of a run: each branch then reads only the
+    columns and row groups it needs instead of recomputing (and re-shuffling) its inputs,
+    plans stay small, nothing stays cached, and a lost executor loses nothing."""
+    spark = df.sparkSession
+    path = shared_dir(spark, "ledgerwatch", "run-tables", uuid.uuid4().hex)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +59,10 @@ def scan_folder(spark: SparkSession, folder: str, name: str = "postings",
               .option("mergeSchema", "true"))
     try:
         df = reader.parquet(folder)
-    except Exception as exc:  # Spark raises when it finds nothing to infer a schema from
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         raise FileNotFoundError(f"no file matching {glob!r} under {folder}") from exc
-    if not df.inputFiles():
-        raise FileNotFoundError(f"no file matching {glob!r} under {folder}")
     conformed = _check_and_conform(df, name)
     return conformed.select(*declared.fieldNames())
 
