@@ -93,3 +93,13 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     for k in range(size):
         total += np.where(at + k < end, mix(padded[at + k] + _PLACE[k]) * _PLACE[k], np.uint64(0))
     return mix(total), out
+
+
+def distinct_in_rows(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each row, in order, and where each row's begin."""
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.lexsort((hashes, row))
+    hashes, row = hashes[order], row[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+    return hashes[new], np.concatenate([[0], np.cumsum(np.bincount(row[new], minlength=len(bounds) - 1))])

@@ -141,7 +141,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Payloads are checked against their digests; a revisit has no payload of its own."""
     listed = spark.read.schema("file string, records long, bytes long").json(f"{folder}/manifest-*.json")
     paths = listed.select(F.concat(F.lit(folder.rstrip("/") + "/"), "file").alias("path"), "records")
-    files = paths.repartition(F.col("path"))
+    files = paths.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()),
