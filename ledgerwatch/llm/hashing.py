@@ -22,6 +22,8 @@ _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
+IS_NOT_LETTER = np.ones(256, bool)
+IS_NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -54,11 +56,12 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[i
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in a block, in order, and for each row where its words begin
-    (with one more entry for the end)."""
+    (with one more entry for the end).  ``separators`` tells for each byte if it ends words."""
     n = len(data)
-    inside = ~_IS_SPACE[data]
+    inside = ~separators[data]
     starts_row = np.zeros(n + 1, bool)
     starts_row[offsets] = True
     first = inside.copy()

@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import packing, sharding, trie_bpe, warc
+from ledgerwatch.llm import ngram_join, packing, quality, sharding, toxicity, trie_bpe, warc
 from ledgerwatch.session import shared_dir
 
+TOXIC_FROM, GOOD_FROM = 0.3, 0.7
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
@@ -50,3 +51,30 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their five-word shingles."""
+    return ngram_join.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def _held_out():
+    """A quarter of the documents, whose labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def _scored(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").filter(~_held_out())
+    return _scored(toxicity.score(documents, toxicity.fit(documents, labels)), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").filter(~_held_out())
+    return _scored(quality.score(documents, quality.fit(documents, labels)), GOOD_FROM)
