@@ -142,7 +142,8 @@ def _links(parts: DataFrame, percent: int) -> DataFrame:
         .join(compared.select(F.col("a").alias("set_id"), F.col("b").alias("middle"), "overlap"), "set_id", "left") \
         .select("set_id", "n", "m", F.coalesce("component", "set_id").alias("group"),
                 F.coalesce("middle", "set_id").alias("middle"), F.coalesce("overlap", "m").alias("overlap"),
-                F.explode("rarest").alias("gram"))
+                F.posexplode("rarest").alias("at", "gram"), "rarest") \
+        .withColumn("before", F.when(F.col("at") > 0, F.get("rarest", F.col("at") - 1))).drop("rarest", "at")
     placed = materialise(placed)
     split = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                        F.min_by("group", central).alias("main")).filter("low <> high")
@@ -151,7 +152,9 @@ def _links(parts: DataFrame, percent: int) -> DataFrame:
     both = lambda column: F.least(f"a.{column}", f"b.{column}")
     outside = F.least(F.col("a.m") - F.col("a.overlap"), F.col("b.m") - F.col("b.overlap"))
     most = F.when(F.col("a.middle") == F.col("b.middle"), both("overlap") + outside).otherwise(both("m"))
+    # Two sets whose previous n-gram is the same have met there already.
     pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") != F.col("b.group"))
+                   & ~F.coalesce(F.col("a.before") == F.col("b.before"), F.lit(False))
                    & ((F.col("b.group") == F.col("a.main")) | (F.col("a.set_id") < F.col("b.set_id")))
                    & _linked(most, F.col("a.n"), F.col("b.n"), percent)) \
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
