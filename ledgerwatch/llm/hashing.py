@@ -22,6 +22,9 @@ _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
+LOWER = np.arange(256, dtype=np.uint8)  # A-Z as a-z, white space as spaces
+LOWER[65:91] = LOWER[97:123]
+LOWER[_IS_SPACE] = 32
 IS_NOT_LETTER = np.ones(256, bool)
 IS_NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _powers: dict[str, np.ndarray] = {}

@@ -100,11 +100,15 @@ def _promising_sets(documents: DataFrame, listed: DataFrame, size: int, percent:
         .agg(F.count("*").alias("c"), F.min("set_id").alias("set_id"), F.min("spare").alias("spare")).filter("c = 1")
     hopeless = alone.groupBy("set_id").agg(F.count("*").alias("c"), F.min("spare").alias("spare")).filter("c >= spare")
     left = materialise(listed.filter("n > 0").select("set_id").distinct().join(hopeless, "set_id", "left_anti"))
-    side = F.broadcast(left) if left.count() * 8 <= BROADCAST_BYTES else left
-    return _set_members(documents, size).join(side, "set_id", "left_semi") \
+    return _set_members(documents, size).join(_ids(left), "set_id", "left_semi") \
         .groupBy("set_id").agg(F.first("grams").alias("grams"))
 
 
+def _ids(table: DataFrame) -> DataFrame:
+    """A stored table of ids, broadcast while it is small."""
+    return F.broadcast(table) if table.count() * 8 <= BROADCAST_BYTES else table
+
+
 def _shared_parts(sets: DataFrame, percent: int) -> DataFrame:
     """``(set_id, n, m, shared, rarest)``: of each set's ``n`` n-grams the ``m`` that others have
     too, and of those the rarest, one of which any linked set has as well."""
@@ -183,3 +187,19 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, id
                                                                     F.count("*").alias("c")).filter("c > 1").drop("c")
     return grouped.join(names, "group", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def without_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
+    """``documents`` with one row of every group that ``similar_documents`` finds: the smallest id.
+
+    Of rows that repeat an id one stays.  Rows without id stay, as nothing tells them apart."""
+    groups = materialise(similar_documents(documents, size, percent, id_col, text_col))
+    extra = materialise(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct())
+    repeated = materialise(groups.filter("doc_id is not null").groupBy(F.col("doc_id").alias(id_col)).count()
+                           .filter("count > 1").select(id_col))
+    kept = documents.join(_ids(extra), id_col, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.join(_ids(repeated), id_col, "left_anti").unionByName(
+            kept.join(_ids(repeated), id_col, "left_semi").dropDuplicates([id_col]))
+    return kept.select(documents.columns)

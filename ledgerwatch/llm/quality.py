@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.hashing import blocks, distinct_in_rows, word_hashes
-from ledgerwatch.llm.samples import labelled_sample
+from ledgerwatch.llm.samples import labelled_sample, scored
 
 _BYTES = np.arange(256)
 _KINDS = {
@@ -51,6 +51,9 @@ def measures(column: pa.Array) -> np.ndarray:
     return np.concatenate(out)
 
 
+__all__ = ["fit", "scored"]
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """``tables[i]`` holds what each bin of measure ``i`` adds to the log-odds; ``pairs`` the same for
@@ -156,15 +159,3 @@ def _quadrants(slope: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray
     out = np.empty(slope.shape)
     out[:i + 1, :j + 1], out[:i + 1, j + 1:], out[i + 1:, :j + 1], out[i + 1:, j + 1:] = [v[i, j] for v in values]
     return float(gain[i, j]), out
-
-
-def score(documents: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, score)`` for every row; null texts score as empty ones."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.score(batch.column(1)))],
-                                             ["doc_id", "score"])
-
-    return documents.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, "doc_id long, score double")

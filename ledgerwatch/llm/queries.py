@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import ngram_join, packing, quality, sharding, toxicity, trie_bpe, warc
+from ledgerwatch.llm import (context_tree, near_vectors, ngram_join, packing, projection_forest, quality,
+                             sharding, toxicity, trie_bpe, warc)
 from ledgerwatch.session import shared_dir
 
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
@@ -68,13 +69,33 @@ def _scored(scores: DataFrame, least: float) -> DataFrame:
                          (F.col("score") >= least).cast("int").alias("predicted"))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "labels").filter(~_held_out())
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic."""
-    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").filter(~_held_out())
-    return _scored(toxicity.score(documents, toxicity.fit(documents, labels)), TOXIC_FROM)
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return _scored(toxicity.scored(documents, toxicity.fit(documents, training_labels(spark, data_dir))), TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality."""
-    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").filter(~_held_out())
-    return _scored(quality.score(documents, quality.fit(documents, labels)), GOOD_FROM)
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return _scored(quality.scored(documents, quality.fit(documents, training_labels(spark, data_dir))), GOOD_FROM)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings to every twentieth one, by inner product."""
+    return projection_forest.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return near_vectors.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a byte model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return context_tree.score_texts(_table(spark, data_dir, "documents"), held_out)

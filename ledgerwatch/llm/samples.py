@@ -1,7 +1,8 @@
-"""Bounded samples of documents to fit classifiers on."""
+"""What text classifiers share: a bounded sample to fit on, and scoring a whole table."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +16,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
         .select("doc_id", F.col(label).cast("int").alias("label")).dropDuplicates(["doc_id"]) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text")
+
+
+def scored(documents: DataFrame, model, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``documents`` with the ``model``'s score of each text; a column of that name is replaced.
+
+    Null texts score as empty ones."""
+    documents = documents.drop(score_col)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    text, names = documents.columns.index(text_col), [*documents.columns, score_col]
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.score(batch.column(text)))], names)
+
+    return documents.mapInArrow(run, documents.withColumn(score_col, F.lit(0.0)).schema)

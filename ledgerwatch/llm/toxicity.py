@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.hashing import IS_NOT_LETTER, blocks, distinct_in_rows, word_hashes
-from ledgerwatch.llm.samples import labelled_sample
+from ledgerwatch.llm.samples import labelled_sample, scored
+
+
+__all__ = ["fit", "scored"]
 
 
 @dataclass(frozen=True)
@@ -102,15 +105,3 @@ def _fit_nnpu(toxic: np.ndarray, other: np.ndarray, prior: float, steps: int) ->
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope ** 2
         w -= 0.05 * mean / (1 - 0.9 ** step) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
     return float(w[0]), w[1:]
-
-
-def score(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, score)`` for every row; null and empty texts score what no known word gives."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.score(batch.column(1)))],
-                                             ["doc_id", "score"])
-
-    return documents.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, "doc_id long, score double")
