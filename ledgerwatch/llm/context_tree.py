@@ -75,7 +75,7 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Byte counts as counts of zeros and ones at each of the 255 decisions, in heap order."""
     zeros, ones = [], []
     for bit in range(8):
-        halves = counts.reshape(len(counts), 2 ** bit, 2, -1).sum(axis=3)
+        halves = counts.reshape(len(counts), 2 ** bit, 2, 2 ** (7 - bit)).sum(axis=3)
         zeros.append(halves[:, :, 0])
         ones.append(halves[:, :, 1])
     return np.hstack(zeros).astype(float), np.hstack(ones).astype(float)
@@ -165,7 +165,7 @@ def _weighted(known: list[np.ndarray], counts: list[np.ndarray]) -> ContextTree:
         byte = np.zeros((len(one), 1))
         for bit in range(8):
             p = one[:, 2 ** bit - 1:2 ** (bit + 1) - 1]
-            byte = np.stack([byte + np.log10(1 - p), byte + np.log10(p)], axis=2).reshape(len(one), -1)
+            byte = np.stack([byte + np.log10(1 - p), byte + np.log10(p)], axis=2).reshape(len(one), 2 ** (bit + 1))
         tables.append(byte.astype(np.float32))
     first = np.concatenate([[0], np.cumsum([len(k) for k in known])])[:-1]
     return ContextTree(known, first.tolist(), np.concatenate(tables))
