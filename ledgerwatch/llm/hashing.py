@@ -57,6 +57,8 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[i
         end = max(row + 1, int(np.searchsorted(ends, ends[row] + block_bytes, "right")) - 1)
         yield row, end, data[ends[row]:ends[end]], ends[row:end + 1] - ends[row]
         row = end
+    # Python workers are kept between tasks: give back what earlier batches took.
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray,

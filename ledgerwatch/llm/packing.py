@@ -39,7 +39,7 @@ class ByteTokenizer:
     pieces of a block are encoded in one go and remembered, up to ``remember`` or one block's,
     and every text gathers its pieces' ids."""
 
-    def __init__(self, definition: str, remember: int = 1_000_000):
+    def __init__(self, definition: str, remember: int = 500_000):
         self.remember = remember
         self._forget()
         spec = json.loads(definition)
@@ -63,7 +63,7 @@ class ByteTokenizer:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """Each text's ids; nulls have none."""
-        for _, _, data, offsets in blocks(column, 1 << 23):
+        for _, _, data, offsets in blocks(column, 1 << 21):
             yield from self._encode(data, offsets)
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
