@@ -88,7 +88,7 @@ def _abs_key(df: DataFrame) -> DataFrame:
     return df.withColumn("abs_amount", F.abs("signed_amount"))
 
 
-def _adjustment_keys(noise_free: DataFrame) -> DataFrame:
+def adjustment_keys(noise_free: DataFrame) -> DataFrame:
     adj = _classified(noise_free).filter(F.col("reversal_class") == "adjustment")
     return _abs_key(adj).select("account_id", "booked_at", "abs_amount").distinct()
 
@@ -97,7 +97,7 @@ _KEY = ["account_id", "booked_at", "abs_amount"]
 
 
 def _match_adjustments(noise_free: DataFrame) -> DataFrame:
-    return _abs_key(_originals(noise_free)).join(_adjustment_keys(noise_free), _KEY, "left_semi") \
+    return _abs_key(_originals(noise_free)).join(adjustment_keys(noise_free), _KEY, "left_semi") \
         .select("txn_id", "account_id")
 
 
@@ -108,7 +108,7 @@ def match_adjustments(postings: DataFrame) -> DataFrame:
 
 def _system_reversals(noise_free: DataFrame) -> DataFrame:
     system = _abs_key(_classified(noise_free).filter(F.col("reversal_class") == "system"))
-    uncovered = system.join(_adjustment_keys(noise_free), _KEY, "left_anti")
+    uncovered = system.join(adjustment_keys(noise_free), _KEY, "left_anti")
     return uncovered.select("txn_id", "account_id", "notes",
                             text.notes_category(-F.col("signed_amount")).alias("category"))
 
@@ -186,24 +186,28 @@ def token_pairs(originals: DataFrame, tokens: DataFrame, config: ScreenConfig |
     return confirmed.select("txn_id", "token")
 
 
-def reversed_by(originals: DataFrame, entries: DataFrame, config: ScreenConfig | None,
-                covering: DataFrame | None = None) -> DataFrame:
-    """Ids of ``originals`` reversed by the reversal entries among ``entries`` (both
-    distinct, noise-free postings): by adjustment key, by id named in a system
-    reversal (unless an adjustment in ``covering``, default ``entries``, shares its key)
-    or by a free-text token contained in the narration."""
-    covering = entries if covering is None else covering
-    by_adjustment = _abs_key(originals).join(_adjustment_keys(entries), _KEY, "left_semi").select("txn_id")
-    system = _abs_key(_classified(entries).filter(F.col("reversal_class") == "system")) \
-        .join(_adjustment_keys(covering), _KEY, "left_anti")
-    named = system.select(text.reversal_id().alias("txn_id")).filter(F.col("txn_id").isNotNull())
-    by_id = originals.select("txn_id").join(named, "txn_id", "left_semi")
-    by_token = token_matches(originals, _reversal_tokens(entries, config), config)
-    return by_adjustment.unionByName(by_id).unionByName(by_token).distinct()
+def reversed_outright(originals: DataFrame, entries: DataFrame, config: ScreenConfig | None) -> DataFrame:
+    """Ids of ``originals`` that ``entries`` reverse whatever else is booked: by adjustment key
+    or by a free-text token in the narration (both tables: distinct, noise-free postings)."""
+    by_adjustment = _abs_key(originals).join(adjustment_keys(entries), _KEY, "left_semi").select("txn_id")
+    return by_adjustment.unionByName(token_matches(originals, _reversal_tokens(entries, config), config))
+
+
+def named_by_system(entries: DataFrame) -> DataFrame:
+    """Ids named in the system reversals among ``entries``, with each reversal's own key."""
+    system = _classified(entries).filter(F.col("reversal_class") == "system")
+    return _abs_key(system).select(text.reversal_id().alias("named_id"), *_KEY).filter("named_id is not null")
+
+
+def uncovered(named: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ids in ``named`` that count: an adjustment with a system reversal's key voids it."""
+    return named.join(keys, _KEY, "left_anti").select(F.col("named_id").alias("txn_id"))
 
 
 def _reversed_ids(noise_free: DataFrame, config: ScreenConfig | None) -> DataFrame:
-    return reversed_by(_originals(noise_free), noise_free, config).withColumn("is_reversed", F.lit(True))
+    return reversed_outright(_originals(noise_free), noise_free, config) \
+        .unionByName(uncovered(named_by_system(noise_free), adjustment_keys(noise_free))) \
+        .distinct().withColumn("is_reversed", F.lit(True))
 
 
 def _with_status(noise_free: DataFrame, config: ScreenConfig | None) -> DataFrame:

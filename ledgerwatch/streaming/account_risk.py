@@ -37,7 +37,6 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
     run.account_risk.select("account_id", "risk_score", "risk_level") \
         .withColumn("period_end", F.lit(latest)).withColumn("batch_id", F.lit(batch_id)) \
         .write.mode("append").parquet(f"{state_dir}/account_risk")
-    run.release()
 
 
 def read_scores(spark: SparkSession, state_dir: str) -> DataFrame:
