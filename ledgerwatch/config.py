@@ -1,12 +1,12 @@
 """Run configuration: institution settings and rule parameters.
 
-Institution values (own bank name, own organisation, own accounts) have no built-in
+Institution values (own bank name, own organisation) have no built-in
 default: they describe the bank being screened and must be supplied.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -35,13 +35,11 @@ class ScreenConfig:
     """Everything a screening run needs besides its inputs.
 
     ``own_bank`` is the bank's name as it appears in narrations, ``own_organisation`` its
-    registered organisation name, ``own_accounts`` its settlement and operating
-    accounts (usually loaded from a house-accounts table, see ``with_own_accounts``).
+    registered organisation name.
     """
 
     own_bank: str
     own_organisation: str
-    own_accounts: tuple[str, ...] = ()
     # Single-transaction wallet limits by GL product name.
     wallet_limits: dict = field(default_factory=lambda: {
         "Everyday Wallet": Decimal("1000000.00"),
@@ -60,6 +58,3 @@ class ScreenConfig:
     bucket_factor: int = 4
     # Risk level cut-offs on the 0-100 score, highest first.
     risk_levels: tuple = (("Critical", 30.0), ("High", 10.0), ("Medium", 5.0))
-
-    def with_own_accounts(self, accounts) -> "ScreenConfig":
-        return replace(self, own_accounts=tuple(accounts))

@@ -36,13 +36,15 @@ DAY = timedelta(days=1)
 
 @dataclass(frozen=True)
 class RuleContext:
-    """What the rules read: period rows, history rows, the account dimension and the
-    run configuration.  ``period`` and ``history`` carry the row classes and ``us``."""
+    """What the rules read: period rows, history rows, the account dimension, the run
+    configuration and the bank's own accounts (``account_no``).  ``period`` and ``history``
+    carry the row classes and ``us``."""
 
     period: DataFrame
     history: DataFrame
     dimension: DataFrame
     config: ScreenConfig
+    own_accounts: DataFrame | None = None
 
 
 def _false_if_null(c: Column) -> Column:
@@ -57,11 +59,12 @@ def _interval(delta: timedelta) -> Column:
     return F.expr(f"INTERVAL {int(delta.total_seconds())} SECONDS")
 
 
-def _not_own(col: str, config: ScreenConfig) -> Column:
-    """True when ``col`` is null or not one of the bank's own accounts."""
-    if not config.own_accounts:
-        return F.lit(True)
-    return F.col(col).isNull() | ~F.col(col).isin(*config.own_accounts)
+def _with_own(ctx: RuleContext, df: DataFrame, col: str) -> DataFrame:
+    """``df`` with ``<col>_own``: whether ``col`` is one of the bank's own accounts."""
+    if ctx.own_accounts is None:
+        return df.withColumn(f"{col}_own", F.lit(False))
+    own = ctx.own_accounts.select(F.col("account_no").alias(col)).distinct().withColumn("_house", F.lit(True))
+    return df.join(own, col, "left").withColumn(f"{col}_own", F.coalesce("_house", F.lit(False))).drop("_house")
 
 
 # ===================================================================== row predicates
@@ -276,14 +279,13 @@ def rapid_turnover(ctx: RuleContext, inflow_threshold=5_000_000, window=timedelt
 def rapid_cashout(ctx: RuleContext, min_amount=5_000_000, similarity_score=0.9,
                   window=timedelta(hours=24), account_age=timedelta(days=30)) -> DataFrame:
     """Big inflows into young tier-3 accounts cashed out within a day."""
-    cfg = ctx.config
     latest = ctx.period.agg(F.max("booked_at")).scalar()
     young = ctx.period.filter(
         _false_if_null((F.col("tier") == 3) & (F.col("opened_at") >= latest - _interval(account_age))))
-    rows = young.select(
+    rows = _with_own(ctx, _with_own(ctx, young, "sender_account"), "receiver_account").select(
         "account_id", "txn_id", "us", "amount",
-        (F.col("is_in") & (F.col("amount") > _dec(min_amount)) & _not_own("sender_account", cfg)).alias("is_trigger"),
-        (F.col("is_out") & _not_own("receiver_account", cfg)).alias("is_follower"),
+        (F.col("is_in") & (F.col("amount") > _dec(min_amount)) & ~F.col("sender_account_own")).alias("is_trigger"),
+        (F.col("is_out") & ~F.col("receiver_account_own")).alias("is_follower"),
     ).filter(F.col("is_trigger") | F.col("is_follower"))
     ratio = _dec(similarity_score)
     return _triggers_and_followers(
@@ -384,7 +386,8 @@ def shared_receiver(ctx: RuleContext, min_wallets=5, min_amount=100_000) -> Data
     elig = ctx.period.filter(
         F.col("is_out") & (F.col("amount") >= _dec(min_amount))
         & F.col("receiver_bank").isNotNull() & (F.col("receiver_bank") != cfg.own_bank)
-        & F.col("receiver_account").isNotNull() & _not_own("receiver_account", cfg))
+        & F.col("receiver_account").isNotNull())
+    elig = _with_own(ctx, elig, "receiver_account").filter(~F.col("receiver_account_own"))
     popular = elig.select("receiver_account", "account_id").distinct() \
         .groupBy("receiver_account").count().filter(F.col("count") >= min_wallets)
     return elig.join(popular, "receiver_account", "left_semi").select(*FLAGGED)
@@ -401,8 +404,8 @@ def loan_funnel(ctx: RuleContext, window=timedelta(days=7)) -> DataFrame:
     b = b.withColumn("_loans", W.prior_total(F.when(F.col("is_loan"), 1).otherwise(0), ["account_id"], reach))
     elig = b.filter(
         F.col(W.OWN) & F.col("is_out") & (F.col("_loans") > 0) & F.col("receiver_account").isNotNull()
-        & _not_own("receiver_account", cfg)
         & (F.col("receiver_bank").isNull() | (F.col("receiver_bank") != cfg.own_bank)))
+    elig = _with_own(ctx, elig, "receiver_account").filter(~F.col("receiver_account_own"))
     converging = elig.groupBy("receiver_account").agg(
         F.min("account_id").alias("lo"), F.max("account_id").alias("hi")) \
         .filter(F.col("lo") != F.col("hi"))

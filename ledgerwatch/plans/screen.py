@@ -28,26 +28,11 @@ log = logging.getLogger("ledgerwatch")
 
 TRANSACTION_REPORT_DROPS = ("txn_date", "txn_hour", "opened_at", "tier")
 
-OWN_ACCOUNT_LIMIT = 10_000
-
-
-def own_accounts(house_accounts: DataFrame, limit: int = OWN_ACCOUNT_LIMIT) -> tuple[str, ...]:
-    """The bank's own account numbers, inlined into the rules as a literal set.
-
-    The house-accounts catalogue is small by nature; reading more than ``limit`` rows
-    is refused rather than shipped to every task."""
-    rows = house_accounts.select("account_no").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} own accounts; pass them as a table instead")
-    return tuple(sorted(r["account_no"] for r in rows if r["account_no"] is not None))
-
 
 class Screening:
     """One screening run over ``inputs`` for ``period``."""
 
     def __init__(self, inputs: Inputs, config: ScreenConfig, period: Period, base: "Screening | None" = None):
-        if inputs.house_accounts is not None and not config.own_accounts:
-            config = config.with_own_accounts(own_accounts(inputs.house_accounts))
         self.inputs = inputs
         self.config = config
         self.period = period
@@ -97,7 +82,8 @@ class Screening:
             period=self.period_rows,
             history=periodplans.history(self.screening_ledger, self.period),
             dimension=self.dimension,
-            config=self.config)
+            config=self.config,
+            own_accounts=self.inputs.house_accounts)
 
     # ------------------------------------------------------------ rules
     def rule(self, key: str, **params) -> DataFrame:

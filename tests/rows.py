@@ -11,8 +11,8 @@ from ledgerwatch.config import ScreenConfig
 from ledgerwatch.operators.rules import RuleContext
 from ledgerwatch.plans.period import with_flows
 
-CONFIG = ScreenConfig(own_bank="HOME MFB", own_organisation="HOME MICROFINANCE LTD",
-                      own_accounts=("9999999999",))
+CONFIG = ScreenConfig(own_bank="HOME MFB", own_organisation="HOME MICROFINANCE LTD")
+OWN_ACCOUNTS = ("9999999999",)
 
 T0 = datetime(2026, 6, 2, 10, 0, 0)
 
@@ -47,7 +47,7 @@ def frame(spark, rows):
     return with_flows(spark.createDataFrame([tuple(r[n] for n in names) for r in rows], LEDGER_SCHEMA), CONFIG)
 
 
-def context(spark, rows, history=None, dims=None, config=CONFIG):
+def context(spark, rows, history=None, dims=None, config=CONFIG, own=OWN_ACCOUNTS):
     period = frame(spark, rows)
     hist = frame(spark, history if history is not None else rows)
     if dims is None:
@@ -56,7 +56,8 @@ def context(spark, rows, history=None, dims=None, config=CONFIG):
             seen.setdefault(r["account_id"], (r["account_id"], r["opened_at"], r["tier"], r["business_line"],
                                               r["identity_id"]))
         dims = list(seen.values())
-    return RuleContext(period, hist, spark.createDataFrame(dims, DIM_SCHEMA), config)
+    return RuleContext(period, hist, spark.createDataFrame(dims, DIM_SCHEMA), config,
+                       spark.createDataFrame([(a,) for a in own], "account_no string"))
 
 
 def ids(df):

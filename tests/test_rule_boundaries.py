@@ -164,6 +164,9 @@ def test_shared_receiver(spark):
     assert ids(R.shared_receiver(context(spark, five))) == [1, 2, 3, 4, 5]
     four = five[:4] + [dict(five[4], account_id="S1")]
     assert ids(R.shared_receiver(context(spark, four))) == []
+    # A bank may have any number of own accounts; payments to them don't count.
+    own = ["R1", *(f"OWN{i}" for i in range(10_000))]
+    assert ids(R.shared_receiver(context(spark, five, own=own))) == []
 
 
 def test_loan_after_deposit(spark):
