@@ -56,5 +56,7 @@ class ScreenConfig:
     min_bucket: timedelta = timedelta(hours=6)
     # A window's bucket is this many times its reach (look-back plus look-ahead).
     bucket_factor: int = 4
+    # Time bucket of windows that span days: totals are carried from bucket to bucket.
+    carried_bucket: timedelta = timedelta(hours=1)
     # Risk level cut-offs on the 0-100 score, highest first.
     risk_levels: tuple = (("Critical", 30.0), ("High", 10.0), ("Medium", 5.0))

@@ -12,16 +12,19 @@ Plan notes for scale:
   join against the (small) set of qualifying groups.
 * Time-window rules partition by ``(key, time bucket)`` (see ``operators.windows``), so
   a busy account or identity is spread over many tasks; "first burst" anchors are a
-  ``groupBy`` minimum joined back, never an account-wide window.
+  ``groupBy`` minimum joined back, never an account-wide window.  Windows of a day or more
+  carry totals between short buckets.
 * Distinct-sender tests use ``min != max`` (two or more) or a two-level ``groupBy``
   (five or more), both of which combine map-side before the shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,11 +158,14 @@ def new_account_inflow(ctx: RuleContext, hours=48, inflow_threshold=50_000_000)
 def _first_trailing_burst(ctx: RuleContext, elig: DataFrame, reach: int, hit_fn) -> DataFrame:
     """Rows of each account's first trailing window that hits, in (time, id) order.
 
-    ``hit_fn(bucketed)`` returns the hit condition over the bucketed rows; the anchor is
-    the account's first hitting row and its window is flagged."""
+    ``hit_fn(bucketed)`` returns the hit condition over the bucketed rows."""
     width = W.bucket_width(ctx.config, reach, 0)
     b = W.with_buckets(elig, width, before=reach)
-    hits = b.withColumn("_hit", hit_fn(b)).filter(F.col(W.OWN) & F.col("_hit"))
+    return _trailing_window(elig, b.withColumn("_hit", hit_fn(b)).filter(F.col(W.OWN) & F.col("_hit")), reach)
+
+
+def _trailing_window(elig: DataFrame, hits: DataFrame, reach: int) -> DataFrame:
+    """The window that ends at each account's first hitting row, in (time, id) order."""
     anchor = hits.groupBy("account_id").agg(F.min(F.struct("us", "txn_id")).alias("a"))
     a_us, a_id = F.col("a.us"), F.col("a.txn_id")
     return elig.join(anchor, "account_id").filter(
@@ -186,20 +192,23 @@ def structured_outflow(ctx: RuleContext, min_amt=1_000_000, max_amt=5_000_000,
     elig = ctx.period.filter(F.col("is_out") & F.col("amount").between(_dec(min_amt), _dec(max_amt))) \
         .select("account_id", "txn_id", "us", "amount", "receiver_account")
 
-    def hit(b):
-        total = W.trailing_total(F.col("amount"), ["account_id"], reach)
-        rows = W.trailing_total(F.lit(1), ["account_id"], reach)
-        same = W.trailing_total(F.lit(1), ["account_id", "receiver_account"], reach)
-        return (total >= _dec(threshold_total)) & (rows == same)
-
-    return _first_trailing_burst(ctx, elig, reach, hit)
+    width = us(ctx.config.carried_bucket)
+    totals = W.frame_totals(elig, ["account_id"], -reach, 0, {"total": F.col("amount"), "rows": F.lit(1)}, width,
+                            in_order=True)
+    totals = W.frame_totals(totals, ["account_id", "receiver_account"], -reach, 0, {"same": F.lit(1)}, width,
+                            in_order=True)
+    hits = totals.filter((F.col("total") >= _dec(threshold_total)) & (F.col("rows") == F.col("same")))
+    return _trailing_window(elig, hits, reach)
 
 
 def _first_forward_burst(ctx: RuleContext, elig: DataFrame, keys, reach: int, hit_fn) -> DataFrame:
     """Per group, the rows in [a, a + reach] for ``a`` the earliest hitting time."""
     width = W.bucket_width(ctx.config, 0, reach)
     b = W.with_buckets(elig, width, after=reach)
-    hits = b.withColumn("_hit", hit_fn(b)).filter(F.col(W.OWN) & F.col("_hit"))
+    return _forward_window(elig, b.withColumn("_hit", hit_fn(b)).filter(F.col(W.OWN) & F.col("_hit")), keys, reach)
+
+
+def _forward_window(elig: DataFrame, hits: DataFrame, keys, reach: int) -> DataFrame:
     anchor = hits.groupBy(*keys).agg(F.min("us").alias("a"))
     return elig.join(anchor, keys).filter(
         F.col("us").between(F.col("a"), F.col("a") + reach)).select(*FLAGGED)
@@ -229,9 +238,8 @@ def large_inflow_burst(ctx: RuleContext, window=timedelta(hours=24), threshold=5
     reach = us(window)
     elig = ctx.period.filter(F.col("is_in") & _false_if_null(F.col("amount") >= F.col("wallet_limit"))) \
         .select("account_id", "txn_id", "us")
-    return _first_forward_burst(
-        ctx, elig, ["account_id"], reach,
-        lambda b: W.forward_total(F.lit(1), ["account_id"], reach) >= threshold)
+    totals = W.frame_totals(elig, ["account_id"], 0, reach, {"rows": F.lit(1)}, us(ctx.config.carried_bucket))
+    return _forward_window(elig, totals.filter(F.col("rows") >= threshold), ["account_id"], reach)
 
 
 def duplicate_outflow(ctx: RuleContext, window=timedelta(minutes=5), threshold=3) -> DataFrame:
@@ -251,16 +259,13 @@ def _triggers_and_followers(ctx: RuleContext, rows: DataFrame, reach: int, keys,
 
     ``rows`` carries boolean ``is_trigger`` and ``is_follower``; ``fires(fsum, fcount)``
     decides a trigger from the sum and count of its followers' amounts."""
-    width = W.bucket_width(ctx.config, reach, reach)
-    b = W.with_buckets(rows, width, before=reach, after=reach)
-    fol_amount = F.when(F.col("is_follower"), F.col("amount")).otherwise(F.lit(0))
-    fol_one = F.when(F.col("is_follower"), F.lit(1)).otherwise(F.lit(0))
-    b = b.withColumn("_fsum", W.after_total(fol_amount, keys, reach)) \
-         .withColumn("_fcount", W.after_total(fol_one, keys, reach))
-    b = b.withColumn("_fires", F.col("is_trigger") & _false_if_null(fires(F.col("_fsum"), F.col("_fcount"))))
-    b = b.withColumn("_served", W.prior_total(F.when(F.col("_fires"), 1).otherwise(0), keys, reach))
-    return b.filter(F.col(W.OWN) & (F.col("_fires") | (F.col("is_follower") & (F.col("_served") > 0)))) \
-        .select(*FLAGGED)
+    width = us(ctx.config.carried_bucket)
+    served = W.frame_totals(rows, keys, 1, reach, {
+        "_fsum": F.when(F.col("is_follower"), F.col("amount")),
+        "_fcount": F.col("is_follower").cast("int")}, width)
+    served = served.withColumn("_fires", F.col("is_trigger") & _false_if_null(fires(F.col("_fsum"), F.col("_fcount"))))
+    served = W.frame_totals(served, keys, -reach, -1, {"_served": F.col("_fires").cast("int")}, width)
+    return served.filter(F.col("_fires") | (F.col("is_follower") & (F.col("_served") > 0))).select(*FLAGGED)
 
 
 def rapid_turnover(ctx: RuleContext, inflow_threshold=5_000_000, window=timedelta(minutes=5),
@@ -301,26 +306,48 @@ def loan_after_deposit(ctx: RuleContext, threshold=1_000_000, window=timedelta(d
     return _triggers_and_followers(ctx, rows, us(window), ["account_id"], lambda fsum, n: n > 0)
 
 
+def _amount_band(amount: Column, ratio) -> Column:
+    """Number of the band that holds ``amount``; each band ends at its start over ``ratio``."""
+    ratio, cents, edges = Fraction(str(ratio)), 1, []
+    if not 0 < ratio < 1:
+        raise ValueError("the ratio must lie between 0 and 1")
+    while cents < 10 ** 20:
+        edges.append(F.lit(Decimal(cents) / 100).cast("decimal(20,2)"))
+        cents = math.ceil(cents / ratio)
+    return F.size(F.filter(F.array(*edges), lambda edge: edge <= amount))
+
+
 def early_repayment(ctx: RuleContext, days_threshold=7, min_repay_ratio=0.5) -> DataFrame:
     """Loans repaid in large part by one repayment within a week, with those repayments.
 
-    An interval join: loans and repayments meet on the account and a week-long time
-    bucket (each repayment probes its own bucket and the previous one), and the time
-    and amount conditions are checked on the candidates."""
-    width = us(timedelta(days=days_threshold))
-    loans = ctx.period.filter(F.col("is_loan")).select(
-        "account_id", F.col("txn_id").alias("loan_id"), F.col("us").alias("loan_us"),
-        F.col("amount").alias("loan_amount"), F.floor(F.col("us") / width).alias("_b"))
-    reps = ctx.period.filter(F.col("is_repay")).select(
-        "account_id", F.col("txn_id").alias("repay_id"), F.col("us").alias("repay_us"),
-        F.col("amount").alias("repay_amount"),
-        F.explode(F.array(F.floor(F.col("us") / width), F.floor(F.col("us") / width) - 1)).alias("_b"))
-    pairs = loans.join(reps, ["account_id", "_b"]).filter(
-        (F.col("loan_us") < F.col("repay_us")) & (F.col("repay_us") <= F.col("loan_us") + width)
-        & (_dec(min_repay_ratio) * F.col("loan_amount") <= F.col("repay_amount"))
-        & (F.col("repay_amount") <= F.col("loan_amount")))
-    return pairs.select(F.col("loan_id").alias("txn_id"), "account_id") \
-        .unionByName(pairs.select(F.col("repay_id").alias("txn_id"), "account_id")).distinct()
+    A repayment must lie between ``min_repay_ratio`` of the loan and all of it, so the two are
+    in the same band of amounts or in neighbouring ones, and likewise in the same week or the
+    next.  In each of these four meetings one bound on the amounts and one on the times always
+    holds.  What is left is one comparison each, written here so that a loan and a repayment
+    match when the loan comes ``at`` an earlier place with at least the repayment's ``size``.
+    A running extreme answers that without pairing them."""
+    reach = us(timedelta(days=days_threshold))
+    rows = ctx.period.filter((F.col("is_loan") | F.col("is_repay")) & F.col("account_id").isNotNull()) \
+        .select("account_id", "txn_id", "us", "amount", "is_loan")
+    loan, amount, t = F.col("is_loan"), F.col("amount"), F.col("us")
+    band, week = _amount_band(amount, min_repay_ratio), F.floor(t / reach)
+    size = lambda cell, near, x: F.struct(cell.alias("band"), F.lit(near).alias("near"),
+                                          x.cast("decimal(38,10)").alias("size"))
+    place = lambda cell, near, x: F.struct(cell.alias("week"), F.lit(near).alias("near"), x.alias("at"))
+    rows = rows.withColumn("_a", F.explode(F.array(
+        size(band, False, amount),
+        size(F.when(loan, band - 1).otherwise(band), True,
+             -F.when(loan, _dec(min_repay_ratio) * amount).otherwise(amount))))) \
+        .withColumn("_t", F.explode(F.array(
+            place(week, False, t),
+            place(F.when(loan, week).otherwise(week - 1), True, F.when(loan, -t).otherwise(reach + 1 - t)))))
+    meeting = W.Window.partitionBy("account_id", "_a.band", "_a.near", "_t.week", "_t.near")
+    before = meeting.orderBy(F.col("_t.at")).rangeBetween(W.Window.unboundedPreceding, -1)
+    after = meeting.orderBy(F.col("_t.at").desc()).rangeBetween(W.Window.unboundedPreceding, -1)
+    return rows.withColumns({"_loan": F.max(F.when(loan, F.col("_a.size"))).over(before),
+                             "_repayment": F.min(F.when(~loan, F.col("_a.size"))).over(after)}) \
+        .filter(F.when(loan, F.col("_repayment") <= F.col("_a.size")).otherwise(F.col("_loan") >= F.col("_a.size"))) \
+        .select(*FLAGGED).distinct()
 
 
 # ===================================================================== across accounts
@@ -399,11 +426,10 @@ def loan_funnel(ctx: RuleContext, window=timedelta(days=7)) -> DataFrame:
     reach = us(window)
     rows = ctx.period.filter(F.col("is_loan") | F.col("is_out")).select(
         "account_id", "txn_id", "us", "is_loan", "is_out", "receiver_account", "receiver_bank")
-    width = W.bucket_width(cfg, reach, 0)
-    b = W.with_buckets(rows, width, before=reach)
-    b = b.withColumn("_loans", W.prior_total(F.when(F.col("is_loan"), 1).otherwise(0), ["account_id"], reach))
-    elig = b.filter(
-        F.col(W.OWN) & F.col("is_out") & (F.col("_loans") > 0) & F.col("receiver_account").isNotNull()
+    rows = W.frame_totals(rows, ["account_id"], -reach, -1, {"_loans": F.col("is_loan").cast("int")},
+                          us(cfg.carried_bucket))
+    elig = rows.filter(
+        F.col("is_out") & (F.col("_loans") > 0) & F.col("receiver_account").isNotNull()
         & (F.col("receiver_bank").isNull() | (F.col("receiver_bank") != cfg.own_bank)))
     elig = _with_own(ctx, elig, "receiver_account").filter(~F.col("receiver_account_own"))
     converging = elig.groupBy("receiver_account").agg(

@@ -11,6 +11,10 @@ exact.
 Counts and sums over a time frame are differences of two frames that start at the
 partition's first row (``unboundedPreceding``); Spark evaluates those incrementally,
 in one pass, instead of re-aggregating a sliding frame for every row.
+
+Where a window spans days, buckets as long as the window would leave a busy account in a few
+tasks.  ``frame_totals`` keeps its buckets short whatever the window: rows enter and leave
+the running total, and each bucket starts from what the earlier ones carry over.
 """
 
 from __future__ import annotations
@@ -76,17 +80,27 @@ def forward_total(value: Column, keys, reach: int) -> Column:
     return F.sum(value).over(upto(keys, reach)) - F.coalesce(before, F.lit(0))
 
 
-def after_total(value: Column, keys, reach: int) -> Column:
-    """Sum of ``value`` over rows with time in (t, t + reach] (simultaneous rows excluded)."""
-    upto_now = F.sum(value).over(upto(keys, 0))
-    return F.sum(value).over(upto(keys, reach)) - F.coalesce(upto_now, F.lit(0))
-
-
-def prior_total(value: Column, keys, reach: int) -> Column:
-    """Sum of ``value`` over rows with time in [t - reach, t) (simultaneous rows excluded)."""
-    older = F.sum(value).over(upto(keys, -(reach + 1)))
-    return F.coalesce(F.sum(value).over(upto(keys, -1)), F.lit(0)) - F.coalesce(older, F.lit(0))
-
-
-def zero_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0))
+def frame_totals(rows: DataFrame, keys, first: int, last: int, values: dict[str, Column], width: int,
+                 in_order: bool = False) -> DataFrame:
+    """``rows`` with a column per entry of ``values``: its sum over the rows of the same ``keys``
+    with time in [us + first, us + last].  With ``in_order`` (and ``last`` 0), of the rows at
+    the current time only those up to the current ``txn_id`` count.
+
+    A row adds its value to the running total at the first time whose frame holds it, and
+    takes it away after the last.  Only one total per key and bucket crosses buckets."""
+    t = F.col("us")
+    event = lambda at, own, sign: F.struct(at.alias("at"), F.lit(own).alias("own"), F.lit(sign).alias("sign"))
+    leaves = event(t - first + 1, False, -1)
+    events = [event(t, True, 1), leaves] if in_order else [event(t, True, 0), event(t - last, False, 1), leaves]
+    at, own = F.col("_event.at"), F.col("_event.own")
+    moves = rows.withColumns(values).withColumn("_event", F.explode(F.array(*events))).withColumns({
+        "_key": F.struct(*keys), BUCKET: F.floor(at / F.lit(width)).cast("long"),
+        **{name: F.coalesce(F.col(name), F.lit(0)) * F.col("_event.sign") for name in values}})
+    earlier = Window.partitionBy("_key").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = moves.groupBy("_key", BUCKET).agg(*[F.sum(name).alias(name) for name in values]).select(
+        "_key", BUCKET, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_carried_{name}") for name in values])
+    so_far = Window.partitionBy("_key", BUCKET).orderBy(at, own, "txn_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return moves.join(carried, ["_key", BUCKET]) \
+        .withColumns({name: F.sum(name).over(so_far) + F.col(f"_carried_{name}") for name in values}) \
+        .filter(own).drop("_key", "_event", *[f"_carried_{name}" for name in values])

@@ -6,11 +6,15 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerwatch.functions.timecols import us
 from ledgerwatch.operators import rules as R
+from ledgerwatch.operators import windows as W
 from tests.rows import CONFIG, MIN, T0, context, ids, row
 
-TINY_BUCKETS = replace(CONFIG, min_bucket=timedelta(seconds=1), bucket_factor=1)
+TINY_BUCKETS = replace(CONFIG, min_bucket=timedelta(seconds=1), bucket_factor=1,
+                       carried_bucket=timedelta(minutes=7))
 
 
 def random_rows(seed, n=120):
@@ -66,6 +70,56 @@ def brute_turnover(rows, w, threshold, ratio):
     return sorted(out)
 
 
+def brute_early_repayment(rows):
+    ok = [r for r in rows if r["status"] == "successful"]
+    out = set()
+    for a in (r for r in ok if r["category"] == "Salary Loan"):
+        for b in (r for r in ok if r["category"] == "Loan Repayment" and r["account_id"] == a["account_id"]):
+            if (a["booked_at"] < b["booked_at"] <= a["booked_at"] + timedelta(days=7)
+                    and a["amount"] <= 2 * b["amount"] and b["amount"] <= a["amount"]):
+                out |= {a["txn_id"], b["txn_id"]}
+    return sorted(out)
+
+
+def brute_structured_outflow(rows, w, threshold):
+    elig = sorted([r for r in rows if r["status"] == "successful" and r["category"] == "Outflow"],
+                  key=lambda r: (r["booked_at"], r["txn_id"]))
+    flagged = []
+    for acct in {r["account_id"] for r in elig}:
+        mine = [r for r in elig if r["account_id"] == acct]
+        for k, r in enumerate(mine):
+            win = [x for x in mine[:k + 1] if x["booked_at"] >= r["booked_at"] - w]
+            if sum(x["amount"] for x in win) >= threshold and len({x["receiver_account"] for x in win}) == 1:
+                flagged += [x["txn_id"] for x in win]
+                break
+    return sorted(flagged)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_week_long_windows_against_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    rows = [row(i, rnd.randrange(0, 18 * 24 * 4) * 15 * MIN, rnd.choice([0, 0.01, 0.02, 0.04, 1, 3.99, 4, 7.99, 8, 16]),
+                category=rnd.choice(["Salary Loan", "Loan Repayment", "Outflow"]), account=rnd.choice(["A", "A", "B"]),
+                receiver_account=rnd.choice(["R1", "R1", "R1", None])) for i in range(1, 151)]
+    rows += [row(200, timedelta(days=30), 10, category="Salary Loan"),
+             row(201, timedelta(days=37), 5, category="Loan Repayment"),
+             row(202, timedelta(days=60), 10, category="Salary Loan"),
+             row(203, timedelta(days=67, seconds=1), 10, category="Loan Repayment")]
+    ctx = context(spark, rows)
+    flagged = ids(R.early_repayment(ctx))
+    assert flagged == brute_early_repayment(rows)
+    assert 200 in flagged and 203 not in flagged
+    assert ids(R.structured_outflow(ctx, min_amt=0, max_amt=100, threshold_total=12)) == \
+        brute_structured_outflow(rows, timedelta(days=7), 12)
+
+
+def test_busy_account_is_spread_over_many_buckets(spark):
+    rows = context(spark, [row(i, 10 * i * MIN) for i in range(1008)]).period
+    totals = W.frame_totals(rows, ["account_id"], -us(timedelta(days=7)), 0, {"n": F.lit(1)}, us(CONFIG.carried_bucket))
+    assert totals.agg(F.max("n")).first()[0] == 1008
+    assert totals.groupBy(W.BUCKET).count().agg(F.max("count")).first()[0] <= 6
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_against_brute_force(spark, seed):
     rows = random_rows(seed)
