@@ -47,8 +47,6 @@ class ScreenConfig:
     })
     # Payment references that free-text reversals of the plain ``reverse`` kind point to.
     reverse_references: tuple[str, ...] = ()
-    # Broadcast the reversal-token table only up to this many tokens.
-    token_broadcast_limit: int = 2_000_000
     # Longest token prefix used as the containment join key.  Tokens up to this length
     # are matched whole (a shared prefix such as a reference series stays selective).
     token_key_length: int = 32

@@ -103,7 +103,7 @@ def _match_adjustments(noise_free: DataFrame) -> DataFrame:
 
 def match_adjustments(postings: DataFrame) -> DataFrame:
     """Originals reversed by an adjustment with the same account, time and absolute amount."""
-    return _match_adjustments(drop_noise(postings))
+    return _match_adjustments(materialise(drop_noise(postings)))
 
 
 def _system_reversals(noise_free: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def _system_reversals(noise_free: DataFrame) -> DataFrame:
 
 def system_reversals(postings: DataFrame) -> DataFrame:
     """System reversal entries not covered by an adjustment, with the category they carry."""
-    return _system_reversals(drop_noise(postings))
+    return _system_reversals(materialise(drop_noise(postings)))
 
 
 def _named_ids(noise_free: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def _match_reversal_ids(noise_free: DataFrame) -> DataFrame:
 
 def match_reversal_ids(postings: DataFrame) -> DataFrame:
     """Originals named by id in a system reversal, with the smallest naming reversal."""
-    return _match_reversal_ids(drop_noise(postings))
+    return _match_reversal_ids(materialise(drop_noise(postings)))
 
 
 def _reversal_tokens(noise_free: DataFrame, config: ScreenConfig | None) -> DataFrame:
@@ -165,22 +165,19 @@ def token_pairs(originals: DataFrame, tokens: DataFrame, config: ScreenConfig |
     zero-width look-ahead (``regexp_extract_all``), so the exploded rows hold only an
     id and a ``k``-character key.  Keys are probed against the token table, and the few
     candidate (narration, token) pairs are confirmed with ``contains`` after joining
-    the narration back by id.  The token table is broadcast only while its measured
-    row count stays under ``token_broadcast_limit``; beyond that the join shuffles.  The
-    one Spark driver action here fetches the per-length token counts (at most ``k`` rows).
+    the narration back by id.  The tokens are stored first, so Spark knows their size in bytes
+    and broadcasts them only below its own limit.  The one Spark driver action here fetches
+    the key lengths (at most ``k`` rows).
     """
     k = config.token_key_length if config else 32
-    limit = config.token_broadcast_limit if config else 2_000_000
-    keyed = tokens.select("token", F.substring("token", 1, k).alias("key"))
-    per_length = {r["n"]: r["c"] for r in keyed.groupBy(F.length("key").alias("n"))
-                  .agg(F.count("*").alias("c")).collect()}
-    if not per_length:
+    keyed = materialise(tokens.select("token", F.substring("token", 1, k).alias("key")))
+    lengths = sorted(r["n"] for r in keyed.select(F.length("key").alias("n")).distinct().collect())
+    if not lengths:
         return originals.sparkSession.createDataFrame([], "txn_id bigint, token string")
-    grams = [F.regexp_extract_all("notes", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in sorted(per_length)]
+    grams = [F.regexp_extract_all("notes", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in lengths]
     exploded = originals.filter(F.col("notes").isNotNull()).select(
         "txn_id", F.explode(F.concat(*grams) if len(grams) > 1 else grams[0]).alias("key"))
-    side = F.broadcast(keyed) if sum(per_length.values()) <= limit else keyed
-    candidates = exploded.join(side, "key").select("txn_id", "token").distinct()
+    candidates = exploded.join(keyed, "key").select("txn_id", "token").distinct()
     confirmed = candidates.join(originals.select("txn_id", "notes"), "txn_id") \
         .filter(F.col("notes").contains(F.col("token")))
     return confirmed.select("txn_id", "token")
@@ -218,7 +215,7 @@ def _with_status(noise_free: DataFrame, config: ScreenConfig | None) -> DataFram
 
 def resolve_status(postings: DataFrame, config: ScreenConfig | None = None) -> DataFrame:
     """``reversed`` or ``successful`` for every original posting."""
-    return _with_status(drop_noise(postings), config).select("txn_id", "account_id", "status")
+    return _with_status(materialise(drop_noise(postings)), config).select("txn_id", "account_id", "status")
 
 
 # ---------------------------------------------------------------- category and narration
