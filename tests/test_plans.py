@@ -1,6 +1,7 @@
 """Physical-plan properties of the screening run."""
 
 from ledgerwatch import jobs
+from ledgerwatch.plans.period import select_period
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -25,7 +26,12 @@ def test_cleaning_scan_prunes_columns(spark, sf01):
 
 
 def test_period_filter_reaches_history_scan(spark, sf01):
-    from ledgerwatch.operators.rules import RULES_BY_KEY
     run = jobs.screening(spark, sf01)
-    plan = _plan(RULES_BY_KEY["odd_hour"].run(run.context))
-    assert "booked_at" in plan and "BatchEvalPython" not in plan
+    plan = _plan(select_period(run.screening_ledger, run.period))
+    assert "GreaterThanOrEqual(booked_at" in plan.split("PushedFilters")[-1]
+
+
+def test_rule_reads_only_its_columns_of_the_period(spark, sf01):
+    plan = _plan(jobs.screening(spark, sf01).rule("odd_hour"))
+    assert "ReadSchema: struct<txn_id:bigint,account_id:string,txn_hour:int,is_out:boolean>" in plan
+    assert "BatchEvalPython" not in plan
