@@ -115,8 +115,14 @@ def test_placement_is_even_and_stable(spark):
 
 def test_context_tree_is_a_distribution_and_learns(spark):
     texts = near_copies() + ["the cat sat on the mat " * 5] * 20
-    tree = context_tree.fit(frame(spark, texts).select("text"), depth=3, contexts=256)
-    assert np.allclose((10.0 ** tree.table.astype(float)).sum(axis=1), 1, atol=1e-4)
+    seen = {int.from_bytes(t.encode()[i:i + 4][::-1], "little"): 3 + i for t in texts if t for i in range(min(9, len(t) - 4))}
+    contexts = {g >> 8 for g in seen} | {0x7A7A7A, 0x20717A}
+    grams = [(c << 8 | byte, seen.get(c << 8 | byte, 0)) for c in contexts for byte in range(256)]
+    table = spark.createDataFrame(grams, "gram long, count long")
+    sums = collections.Counter()
+    for r in context_tree.byte_scores(table, depth=3).collect():
+        sums[r["gram"] >> 8] += 10 ** r["value"]
+    assert sums.keys() == contexts and np.allclose(list(sums.values()), 1, atol=1e-4)
     rows = context_tree.score_texts(frame(spark, texts), F.col("doc_id") % 10 == 0).collect()
     words = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower() if (t or "").isascii() else t) + [None]
     counts = collections.Counter(w for i, t in enumerate(texts) if i % 10 for w in words(t))
@@ -129,6 +135,59 @@ def test_context_tree_is_a_distribution_and_learns(spark):
     assert min(r["bits_per_byte"] for r in rows if r["doc_id"] >= len(texts) - 20) < 1
 
 
+def weighted_tree(texts, depth=5):
+    """The scoring function of a context tree with every context of ``texts``, decision by decision."""
+    counts, children = collections.defaultdict(lambda: [0, 0]), collections.defaultdict(set)
+
+    def decisions(text):
+        data = b"\xff" * depth + " ".join(re.findall(r"[^\x20\x09-\x0D]+", text)).lower().encode() + b"\xff"
+        for i in range(depth, len(data)):
+            for bit in range(8):
+                yield [(data[i - d:i], bit, data[i] >> 8 - bit) for d in range(depth + 1)], data[i] >> 7 - bit & 1
+
+    for text in texts:
+        for path, one in decisions(text):
+            for d, node in enumerate(path):
+                counts[node][one] += 1
+                if d:
+                    children[path[d - 1]].add(node)
+    whole = {}
+
+    def alone(node):
+        a, b = counts.get(node, (0, 0))
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    for node in sorted(counts, key=lambda n: -len(n[0])):
+        below = sum(whole[c] for c in children[node])
+        whole[node] = alone(node) if len(node[0]) == depth else np.logaddexp(alone(node), below) - math.log(2)
+
+    def score(text):
+        total = 0.0
+        for path, one in decisions(text):
+            p, left = 0.0, 1.0
+            for d, node in enumerate(path):
+                own = 1.0 if d == depth else math.exp(alone(node) - math.log(2) - whole[node]) if node in whole else 0.5
+                p += left * own * (counts.get(node, (0, 0))[one] + 0.5) / (sum(counts.get(node, (0, 0))) + 1)
+                left *= 1 - own
+            total += math.log10(p)
+        return total
+
+    return score
+
+
+def test_every_context_counts_however_rare(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["river", "stone", "cloud"]) for _ in range(1500)) for _ in range(12)]
+    texts += ["quizzical jackdaws vex"] * 4 + ["A quizzical jackdaw", "stone jackdaws", ""]
+    test = range(len(texts) - 4, len(texts))
+    want = weighted_tree([t for i, t in enumerate(texts) if i not in test])
+    found = context_tree.score_texts(frame(spark, texts).repartition(3), F.col("doc_id").isin(*test)).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        if r["doc_id"] >= 12:
+            assert math.isclose(r["score"], want(texts[r["doc_id"]]), rel_tol=1e-6)
+
+
 def labelled(spark):
     rng = random.Random(2)
     texts, labels = [], []
