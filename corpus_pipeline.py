@@ -13,23 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm import ngram_join, packing, quality, toxicity
-from ledgerwatch.llm.queries import training_labels
+from ledgerwatch.llm.queries import TOXIC_FROM, training_labels
 from ledgerwatch.session import materialise
 
-# A document goes when it is more likely toxic, or more likely poor, than not.
-REJECT_FROM = 0.5
+# A document goes when it is predicted toxic, or when it is more likely poor than not: a stricter
+# bound on quality loses good documents and finds no more poor ones.
+KEEP_FROM = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     model = toxicity.fit(docs, training_labels(spark, sf_dir))
-    return toxicity.scored(docs, model, score_col="_score").filter(F.col("_score") < REJECT_FROM).drop("_score")
+    return toxicity.scored(docs, model, score_col="_score").filter(F.col("_score") < TOXIC_FROM).drop("_score")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     model = quality.fit(docs, training_labels(spark, sf_dir))
-    return quality.scored(docs, model, score_col="_score").filter(F.col("_score") >= REJECT_FROM).drop("_score")
+    return quality.scored(docs, model, score_col="_score").filter(F.col("_score") >= KEEP_FROM).drop("_score")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerwatch.llm import context_tree, ngram_join, packing, quality, sharding, toxicity, trie_bpe, warc
+import corpus_pipeline
+from ledgerwatch.llm import context_tree, ngram_join, packing, quality, queries, sharding, toxicity, trie_bpe, warc
 from ledgerwatch.llm.samples import scored
 
 SCHEMA = "doc_id long, text string, n long, score string"  # the last two clash with names used inside
@@ -213,6 +214,18 @@ def test_classifiers_on_held_out_texts(spark, module, label, least):
     assert scored(documents, nothing).filter("score between 0 and 1").count() == documents.count()
 
 
+def test_training_data_has_no_document_predicted_toxic(spark, tmp_path, monkeypatch):
+    documents = frame(spark, ["0.1", "0.29", "0.3", "0.45", "0.5", "0.9"])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(toxicity, "fit", lambda documents, labels: None)
+    monkeypatch.setattr(toxicity, "scored", lambda documents, model, score_col="score":
+                        documents.withColumn(score_col, F.col("text").cast("double")))
+    clean = queries.toxicity_scores(spark, str(tmp_path)).filter("predicted = 0")
+    kept = corpus_pipeline.drop_toxic(spark, documents, str(tmp_path))
+    assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in clean.collect()} == {0, 1}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     folder = os.environ["TOKENIZER_DIR"]
