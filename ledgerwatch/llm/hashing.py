@@ -2,11 +2,12 @@
 
 Words are runs of bytes outside space and 0x09-0x0D, with A-Z lower-cased.  Every word
 gets a 64-bit hash; equal words always agree, and different words agree about once in
-2**58 pairs.
+2**64 pairs, however regular they are.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,19 +16,17 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240229)
-_BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _random.integers(1, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_EXACT = _BYTE.copy()
-_BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
+_SEED = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_LONG = 64  # bytes from which a run is digested on its own
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BASE = 0x9E3779B97F4A7C15
 LOWER = np.arange(256, dtype=np.uint8)  # A-Z as a-z, white space as spaces
 LOWER[65:91] = LOWER[97:123]
 LOWER[_IS_SPACE] = 32
 IS_NOT_LETTER = np.ones(256, bool)
 IS_NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
-_powers: dict[str, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,12 +36,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power(name: str, base: int, n: int) -> np.ndarray:
-    if name not in _powers or len(_powers[name]) < n:
-        steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[name] = np.multiply.accumulate(steps)
-    return _powers[name][:n]
+def run_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of each ``data[first:end]``.  Short runs are read eight bytes at a time, all runs
+    together; a long one gets a digest of its own."""
+    size = end - first
+    total = mix((size.astype(np.uint64) + np.uint64(1)) * _SEED)
+    eights = np.ndarray((len(data) + 1,), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    active = np.flatnonzero((size > 0) & (size <= _LONG))
+    for start in range(0, _LONG, 8):
+        active = active[size[active] > start] if start else active
+        if not len(active):
+            break
+        known = _FIRST_BYTES[np.minimum(size[active] - start, 8)]
+        total[active] = mix(total[active] ^ (eights[first[active] + start] & known))
+    for i in np.flatnonzero(size > _LONG):
+        total[i] = int.from_bytes(hashlib.blake2b(data[first[i]:end[i]], digest_size=8).digest(), "little")
+    return total
 
 
 def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -74,18 +83,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     last = inside.copy()
     last[:-1] &= ~inside[1:] | starts_row[1:n]
     first, last = np.flatnonzero(first), np.flatnonzero(last)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _power("up", _BASE, n), out=total[1:])
-    words = (total[last + 1] - total[first]) * _power("down", pow(_BASE, -1, 1 << 64), n)[first]
-    return mix(words), np.searchsorted(first, offsets)
+    return run_hashes(LOWER[data], first, last + 1), np.searchsorted(first, offsets)
 
 
-def span_hashes(data: np.ndarray, bounds: np.ndarray, table: np.ndarray = _EXACT) -> np.ndarray:
+def span_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The hash of the bytes between each two neighbouring ``bounds``."""
-    n = len(data)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(table[data] * _power("up", _BASE, n), out=total[1:])
-    return mix((total[bounds[1:]] - total[bounds[:-1]]) * _power("down", pow(_BASE, -1, 1 << 64), n + 1)[bounds[:-1]])
+    return run_hashes(data, bounds[:-1], bounds[1:])
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
