@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import (context_tree, near_vectors, ngram_join, packing, projection_forest, quality,
-                             sharding, toxicity, trie_bpe, warc)
+from ledgerwatch.llm import (context_tree, divergence, impact_index, infilling, near_vectors, ngram_join, packing,
+                             projection_forest, quality, sharding, toxicity, trie_bpe, warc)
 from ledgerwatch.session import shared_dir
 
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
@@ -99,3 +99,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of each document under a byte model of nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return context_tree.score_texts(_table(spark, data_dir, "documents"), held_out)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words: every two of them, and each one's telling terms."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for infilling, with digests of the result and of the text restored from it."""
+    rows = infilling.fill_in_middle(_table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def top_vector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 highest integer inner products of every hundredth embedding with the others."""
+    return impact_index.top_scores(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -3,6 +3,7 @@
 All texts here are made up for the tests."""
 
 import collections
+import hashlib
 import math
 import os
 import random
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerwatch.llm import context_tree, ngram_join, packing, quality, queries, sharding, toxicity, trie_bpe, warc
+from ledgerwatch.llm import context_tree, divergence, infilling, ngram_join, packing, quality, queries, sharding, toxicity, trie_bpe, warc
 from ledgerwatch.llm.samples import scored
 
 SCHEMA = "doc_id long, text string, n long, score string"  # the last two clash with names used inside
+# Two long words in which every block of letters stands as often, in another order.
+ALIKE = ["".join("ab"[(i.bit_count() + turn) % 2] for i in range(2048)) for turn in (0, 1)]
 ODD = ["", " \t\n ", None, "one", "ONE", "two  spaces   and\n\n more \n ", " lead", "é ü ΑΣ 　全角 ½", "x" * 5000,
-       "it's <|endoftext|> not <|startoftext|>the end", "\x1c a\x1db"]
+       "it's <|endoftext|> not <|startoftext|>the end", "\x1c a\x1db", *ALIKE]
 
 
 def frame(spark, texts, schema=SCHEMA):
@@ -235,3 +238,56 @@ def test_empty_tables(spark):
     assert packing.pack(none, os.path.join(folder, "byte_bpe_50k.json")).count() == 0
     assert context_tree.score_texts(none, F.col("doc_id") == 0).count() == 0
     assert scored(none, toxicity.fit(none, labels)).count() == scored(none, quality.fit(none, labels)).count() == 0
+
+
+def test_infilling_equals_the_definition_and_is_undone(spark):
+    rng = random.Random(1)
+    texts = ODD + ["\n", "a\n", "\n\nb", "<P>x\ny", "<\n<S\n>"] + [
+        "".join(rng.choice(["a", "bc ", "\n", "é", "日", "😀", "<", "<S"]) for _ in range(rng.randrange(60))) for _ in range(200)]
+    found = infilling.fill_in_middle(frame(spark, texts)).withColumn(
+        "restored", infilling.restored(F.col("text"), F.col("form"))).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        text, digest = texts[row["doc_id"]] or "", hashlib.sha256(f"7:{row['doc_id']}".encode()).hexdigest()
+        lines, h = re.findall(r"[^\n]*\n|[^\n]+", text), [int(digest[i:i + 8], 16) for i in range(0, 32, 8)]
+        a, b = sorted(x % (len(lines) + 1) for x in h[:2])
+        prefix, middle, suffix = "".join(lines[:a]), "".join(lines[a:b]), "".join(lines[b:])
+        form = "spm" if h[3] % 100 < 50 else "psm"
+        want = f"<P>{prefix}<S>{suffix}<M>{middle}" if form == "psm" else f"<S>{suffix}<P>{prefix}<M>{middle}"
+        sizes = len(prefix), len(middle)
+        if not text or any(mark in text for mark in ("<P>", "<S>", "<M>")):
+            form, want, sizes = "plain", text, (None, None)
+        assert tuple(row) == (row["doc_id"], want, len(lines), form, *sizes, text)
+    assert infilling.fill_in_middle(frame(spark, ODD).limit(0)).count() == 0
+
+
+def brute_divergence(rows, top):
+    count, docs = collections.defaultdict(collections.Counter), collections.defaultdict(collections.Counter)
+    for text, lang, source in rows:
+        words = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        count[lang, source].update(words)
+        docs[lang].update(set(words))
+    for lang in docs:
+        kept = [t for t, n in docs[lang].items() if n >= 3]
+        share = lambda n: {t: 1 + 10 ** 9 * (n[t] + 1) // (sum(n[t] for t in kept) + len(kept)) for t in kept}
+        p = {s: share(n) for (at, s), n in count.items() if at == lang}
+        q = share(sum((n for (at, _), n in count.items() if at == lang), collections.Counter()))
+        far = lambda a, b: (a - b) * (a - b) // b
+        for s in p:
+            pairs = [(-sum(far(p[s][t], p[o][t]) for t in kept), o.encode()) for o in p if o != s]
+            terms = [(-far(p[s][t], q[t]), t.encode()) for t in kept if count[lang, s][t] and p[s][t] > q[t]]
+            for part, found in ("pair", pairs), ("term", sorted(terms)[:top]):
+                yield from ((lang, s, part, o.decode(), -v, i + 1) for i, (v, o) in enumerate(sorted(found)))
+
+
+def test_source_divergence_equals_brute_force(spark):
+    rng = random.Random(2)
+    words = ["a", "Ab", "abcdefgh", "abcdefghi", "abcdefghijklmnop", "abcdefghijklmnopq", "é", "日本語日本語日本", "donau" * 7,
+             "Z" * 300, *(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))]
+    text = lambda: "".join(rng.choice(words) + rng.choice([" ", ", ", "1", "\n", ""]) for _ in range(rng.choice([0, 3, 40])))
+    rows = [(text(), rng.choice(["en", "de", None]), rng.choice(["s1", "s2", None, "s4"]), 1) for _ in range(200)]
+    rows += [(None, "xx", "q", 1), ("", None, None, 1), ("one", "yy", "q", 1)] + [(t, "odd", "s", 1) for t in ALIKE * 3]
+    table = spark.createDataFrame(rows, "text string, lang string, source string, rank int")
+    found = divergence.source_divergence(table, top=20).collect()
+    assert sorted(map(tuple, found)) == sorted(brute_divergence([[x or "" for x in r[:3]] for r in rows], 20))
+    assert divergence.source_divergence(table.limit(0)).count() == 0
