@@ -47,8 +47,8 @@ class ScreenConfig:
     })
     # Payment references that free-text reversals of the plain ``reverse`` kind point to.
     reverse_references: tuple[str, ...] = ()
-    # Longest token prefix used as the containment join key.  Tokens up to this length
-    # are matched whole (a shared prefix such as a reference series stays selective).
+    # Reversal tokens are looked up in narrations by this many characters at most; longer ones
+    # are then confirmed against the whole narration.
     token_key_length: int = 32
     # Smallest time bucket used to split busy accounts in windowed rules.
     min_bucket: timedelta = timedelta(hours=6)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.config import ScreenConfig
 from ledgerwatch.functions import text
+from ledgerwatch.operators.containment import texts_containing
 from ledgerwatch.session import materialise
 
 POSTING_COLUMNS = ["txn_id", "account_id", "booked_at", "signed_amount", "balance", "notes",
@@ -159,28 +160,12 @@ def token_matches(originals: DataFrame, tokens: DataFrame, config: ScreenConfig
 def token_pairs(originals: DataFrame, tokens: DataFrame, config: ScreenConfig | None) -> DataFrame:
     """``(txn_id, token)`` for every original whose narration contains the token.
 
-    Containment is an equi-join, not a nested loop.  Each token is keyed by its first
-    ``k`` characters (the whole token when shorter).  Each narration yields its
-    overlapping substrings of every key length in use, produced inside the JVM by a
-    zero-width look-ahead (``regexp_extract_all``), so the exploded rows hold only an
-    id and a ``k``-character key.  Keys are probed against the token table, and the few
-    candidate (narration, token) pairs are confirmed with ``contains`` after joining
-    the narration back by id.  The tokens are stored first, so Spark knows their size in bytes
-    and broadcasts them only below its own limit.  The one Spark driver action here fetches
-    the key lengths (at most ``k`` rows).
-    """
-    k = config.token_key_length if config else 32
-    keyed = materialise(tokens.select("token", F.substring("token", 1, k).alias("key")))
-    lengths = sorted(r["n"] for r in keyed.select(F.length("key").alias("n")).distinct().collect())
-    if not lengths:
-        return originals.sparkSession.createDataFrame([], "txn_id bigint, token string")
-    grams = [F.regexp_extract_all("notes", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in lengths]
-    exploded = originals.filter(F.col("notes").isNotNull()).select(
-        "txn_id", F.explode(F.concat(*grams) if len(grams) > 1 else grams[0]).alias("key"))
-    candidates = exploded.join(keyed, "key").select("txn_id", "token").distinct()
-    confirmed = candidates.join(originals.select("txn_id", "notes"), "txn_id") \
-        .filter(F.col("notes").contains(F.col("token")))
-    return confirmed.select("txn_id", "token")
+    The tokens are stored first, so Spark knows their size in bytes and broadcasts them only
+    below its own limit."""
+    words = materialise(tokens.select(F.col("token").alias("word")))
+    texts = originals.select(F.col("txn_id").alias("id"), F.col("notes").alias("text"))
+    found = texts_containing(texts, words, config.token_key_length if config else 32)
+    return found.select(F.col("id").alias("txn_id"), F.col("word").alias("token"))
 
 
 def reversed_outright(originals: DataFrame, entries: DataFrame, config: ScreenConfig | None) -> DataFrame:
