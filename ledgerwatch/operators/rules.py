@@ -12,8 +12,8 @@ Plan notes for scale:
   join against the (small) set of qualifying groups.
 * Time-window rules partition by ``(key, time bucket)`` (see ``operators.windows``), so
   a busy account or identity is spread over many tasks; "first burst" anchors are a
-  ``groupBy`` minimum joined back, never an account-wide window.  Windows of a day or more
-  carry totals between short buckets.
+  ``groupBy`` minimum joined back, never an account-wide window.  Rules on one account's sequence
+  of postings share a timeline (``operators.timeline``), also when all rules run.
 * Distinct-sender tests use ``min != max`` (two or more) or a two-level ``groupBy``
   (five or more), both of which combine map-side before the shuffle.
 """
@@ -25,13 +25,17 @@ from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import ScreenConfig
 from ledgerwatch.functions.timecols import us
+from ledgerwatch.operators import timeline
 from ledgerwatch.operators import windows as W
+from ledgerwatch.operators.timeline import Burst, Sequence
+from ledgerwatch.session import materialise
 
 FLAGGED = ["txn_id", "account_id"]
 DAY = timedelta(days=1)
@@ -49,6 +53,18 @@ class RuleContext:
     config: ScreenConfig
     own_accounts: DataFrame | None = None
 
+    @cached_property
+    def distinct_own_accounts(self) -> DataFrame:
+        return materialise(self.own_accounts.select("account_no").distinct())
+
+    @cached_property
+    def bounds(self) -> dict[str, Column]:
+        """The period's first and latest booking time and the same as ``us`` (null when it has no rows),
+        fetched once for all rules."""
+        row = self.period.agg(F.min("booked_at").alias("first"), F.max("booked_at").alias("latest"),
+                              F.min("us").alias("first_us"), F.max("us").alias("latest_us")).first()
+        return {name: F.lit(row[name]).cast("long" if name.endswith("us") else "timestamp_ntz") for name in row.asDict()}
+
 
 def _false_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
@@ -66,7 +82,7 @@ def _with_own(ctx: RuleContext, df: DataFrame, col: str) -> DataFrame:
     """``df`` with ``<col>_own``: whether ``col`` is one of the bank's own accounts."""
     if ctx.own_accounts is None:
         return df.withColumn(f"{col}_own", F.lit(False))
-    own = ctx.own_accounts.select(F.col("account_no").alias(col)).distinct().withColumn("_house", F.lit(True))
+    own = ctx.distinct_own_accounts.select(F.col("account_no").alias(col), F.lit(True).alias("_house"))
     return df.join(own, col, "left").withColumn(f"{col}_own", F.coalesce("_house", F.lit(False))).drop("_house")
 
 
@@ -155,50 +171,29 @@ def new_account_inflow(ctx: RuleContext, hours=48, inflow_threshold=50_000_000)
 
 # ===================================================================== bursts
 
-def _first_trailing_burst(ctx: RuleContext, elig: DataFrame, reach: int, hit_fn) -> DataFrame:
-    """Rows of each account's first trailing window that hits, in (time, id) order.
-
-    ``hit_fn(bucketed)`` returns the hit condition over the bucketed rows."""
-    width = W.bucket_width(ctx.config, reach, 0)
-    b = W.with_buckets(elig, width, before=reach)
-    return _trailing_window(elig, b.withColumn("_hit", hit_fn(b)).filter(F.col(W.OWN) & F.col("_hit")), reach)
+def _on_timeline(ctx: RuleContext, rule) -> DataFrame:
+    """The rows that one rule of the account timeline flags."""
+    return account_timeline(ctx, {"rule": rule}).select(*FLAGGED)
 
 
-def _trailing_window(elig: DataFrame, hits: DataFrame, reach: int) -> DataFrame:
-    """The window that ends at each account's first hitting row, in (time, id) order."""
-    anchor = hits.groupBy("account_id").agg(F.min(F.struct("us", "txn_id")).alias("a"))
-    a_us, a_id = F.col("a.us"), F.col("a.txn_id")
-    return elig.join(anchor, "account_id").filter(
-        (F.col("us") >= a_us - reach)
-        & ((F.col("us") < a_us) | ((F.col("us") == a_us) & (F.col("txn_id") <= a_id)))
-    ).select(*FLAGGED)
+def high_velocity_burst(ctx: RuleContext, window=timedelta(minutes=5), threshold=5, min_amount=1_000_000) -> Burst:
+    return Burst(F.col("is_out") & (F.col("amount") >= _dec(min_amount)), us(window), {}, lambda of: of("size") > threshold)
 
 
-def high_velocity(ctx: RuleContext, window=timedelta(minutes=5), threshold=5,
-                  min_amount=1_000_000) -> DataFrame:
+def high_velocity(ctx: RuleContext, **params) -> DataFrame:
     """The first burst of more than ``threshold`` large outflows within ``window``."""
-    reach = us(window)
-    elig = ctx.period.filter(F.col("is_out") & (F.col("amount") >= _dec(min_amount))) \
-        .select("account_id", "txn_id", "us")
-    return _first_trailing_burst(
-        ctx, elig, reach,
-        lambda b: W.trailing_total(F.lit(1), ["account_id"], reach) > threshold)
+    return _on_timeline(ctx, high_velocity_burst(ctx, **params))
 
 
-def structured_outflow(ctx: RuleContext, min_amt=1_000_000, max_amt=5_000_000,
-                       threshold_total=10_000_000, window=timedelta(days=7)) -> DataFrame:
-    """The first week-long run of mid-sized outflows, all to one receiver, reaching the total."""
-    reach = us(window)
-    elig = ctx.period.filter(F.col("is_out") & F.col("amount").between(_dec(min_amt), _dec(max_amt))) \
-        .select("account_id", "txn_id", "us", "amount", "receiver_account")
+def structured_outflow_burst(ctx: RuleContext, min_amt=1_000_000, max_amt=5_000_000, threshold_total=10_000_000,
+                             window=timedelta(days=7)) -> Burst:
+    return Burst(F.col("is_out") & F.col("amount").between(_dec(min_amt), _dec(max_amt)), us(window),
+                 {"total": F.col("amount")}, lambda of: of("total") >= _dec(threshold_total), alike="receiver_account")
+
 
-    width = us(ctx.config.carried_bucket)
-    totals = W.frame_totals(elig, ["account_id"], -reach, 0, {"total": F.col("amount"), "rows": F.lit(1)}, width,
-                            in_order=True)
-    totals = W.frame_totals(totals, ["account_id", "receiver_account"], -reach, 0, {"same": F.lit(1)}, width,
-                            in_order=True)
-    hits = totals.filter((F.col("total") >= _dec(threshold_total)) & (F.col("rows") == F.col("same")))
-    return _trailing_window(elig, hits, reach)
+def structured_outflow(ctx: RuleContext, **params) -> DataFrame:
+    """The first week-long run of mid-sized outflows, all to one receiver, reaching the total."""
+    return _on_timeline(ctx, structured_outflow_burst(ctx, **params))
 
 
 def _first_forward_burst(ctx: RuleContext, elig: DataFrame, keys, reach: int, hit_fn) -> DataFrame:
@@ -233,13 +228,14 @@ def structured_transfers(ctx: RuleContext, window=timedelta(minutes=60), min_txn
     return _first_forward_burst(ctx, grouped, keys, reach, hit)
 
 
-def large_inflow_burst(ctx: RuleContext, window=timedelta(hours=24), threshold=5) -> DataFrame:
+def large_inflow_spike(ctx: RuleContext, window=timedelta(hours=24), threshold=5) -> Burst:
+    return Burst(F.col("is_in") & (F.col("amount") >= F.col("wallet_limit")), us(window), {},
+                 lambda of: of("size") >= threshold, forward=True)
+
+
+def large_inflow_burst(ctx: RuleContext, **params) -> DataFrame:
     """The first day-long burst of ``threshold`` inflows each at least the wallet limit."""
-    reach = us(window)
-    elig = ctx.period.filter(F.col("is_in") & _false_if_null(F.col("amount") >= F.col("wallet_limit"))) \
-        .select("account_id", "txn_id", "us")
-    totals = W.frame_totals(elig, ["account_id"], 0, reach, {"rows": F.lit(1)}, us(ctx.config.carried_bucket))
-    return _forward_window(elig, totals.filter(F.col("rows") >= threshold), ["account_id"], reach)
+    return _on_timeline(ctx, large_inflow_spike(ctx, **params))
 
 
 def duplicate_outflow(ctx: RuleContext, window=timedelta(minutes=5), threshold=3) -> DataFrame:
@@ -254,56 +250,36 @@ def duplicate_outflow(ctx: RuleContext, window=timedelta(minutes=5), threshold=3
 
 # ===================================================================== sequences
 
-def _triggers_and_followers(ctx: RuleContext, rows: DataFrame, reach: int, keys, fires) -> DataFrame:
-    """Flag firing triggers and every follower in (t, t + reach] of a firing trigger.
-
-    ``rows`` carries boolean ``is_trigger`` and ``is_follower``; ``fires(fsum, fcount)``
-    decides a trigger from the sum and count of its followers' amounts."""
-    width = us(ctx.config.carried_bucket)
-    served = W.frame_totals(rows, keys, 1, reach, {
-        "_fsum": F.when(F.col("is_follower"), F.col("amount")),
-        "_fcount": F.col("is_follower").cast("int")}, width)
-    served = served.withColumn("_fires", F.col("is_trigger") & _false_if_null(fires(F.col("_fsum"), F.col("_fcount"))))
-    served = W.frame_totals(served, keys, -reach, -1, {"_served": F.col("_fires").cast("int")}, width)
-    return served.filter(F.col("_fires") | (F.col("is_follower") & (F.col("_served") > 0))).select(*FLAGGED)
+def turnover_sequence(ctx: RuleContext, inflow_threshold=5_000_000, window=timedelta(minutes=5), similarity_ratio=0.9) -> Sequence:
+    return Sequence(F.col("is_in") & (F.col("amount") >= _dec(inflow_threshold)), F.col("is_out"), us(window),
+                    lambda total, n: (n > 0) & (total >= _dec(similarity_ratio) * F.col("amount")))
 
 
-def rapid_turnover(ctx: RuleContext, inflow_threshold=5_000_000, window=timedelta(minutes=5),
-                   similarity_ratio=0.9) -> DataFrame:
+def rapid_turnover(ctx: RuleContext, **params) -> DataFrame:
     """Large inflows moved out again within minutes, with the outflows that moved them."""
-    rows = ctx.period.select(
-        "account_id", "txn_id", "us", "amount",
-        (F.col("is_in") & (F.col("amount") >= _dec(inflow_threshold))).alias("is_trigger"),
-        F.col("is_out").alias("is_follower")).filter(F.col("is_trigger") | F.col("is_follower"))
-    ratio = _dec(similarity_ratio)
-    return _triggers_and_followers(
-        ctx, rows, us(window), ["account_id"],
-        lambda fsum, n: (n > 0) & (fsum >= ratio * F.col("amount")))
-
-
-def rapid_cashout(ctx: RuleContext, min_amount=5_000_000, similarity_score=0.9,
-                  window=timedelta(hours=24), account_age=timedelta(days=30)) -> DataFrame:
+    return _on_timeline(ctx, turnover_sequence(ctx, **params))
+
+
+def cashout_sequence(ctx: RuleContext, min_amount=5_000_000, similarity_score=0.9, window=timedelta(hours=24),
+                     account_age=timedelta(days=30)) -> Sequence:
+    young = (F.col("tier") == 3) & (F.col("opened_at") >= ctx.bounds["latest"] - _interval(account_age))
+    return Sequence(young & F.col("is_in") & (F.col("amount") > _dec(min_amount)) & ~F.col("sender_account_own"),
+                    young & F.col("is_out") & ~F.col("receiver_account_own"), us(window),
+                    lambda total, n: (n > 0) & (total >= _dec(similarity_score) * F.col("amount")))
+
+
+def rapid_cashout(ctx: RuleContext, **params) -> DataFrame:
     """Big inflows into young tier-3 accounts cashed out within a day."""
-    latest = ctx.period.agg(F.max("booked_at")).scalar()
-    young = ctx.period.filter(
-        _false_if_null((F.col("tier") == 3) & (F.col("opened_at") >= latest - _interval(account_age))))
-    rows = _with_own(ctx, _with_own(ctx, young, "sender_account"), "receiver_account").select(
-        "account_id", "txn_id", "us", "amount",
-        (F.col("is_in") & (F.col("amount") > _dec(min_amount)) & ~F.col("sender_account_own")).alias("is_trigger"),
-        (F.col("is_out") & ~F.col("receiver_account_own")).alias("is_follower"),
-    ).filter(F.col("is_trigger") | F.col("is_follower"))
-    ratio = _dec(similarity_score)
-    return _triggers_and_followers(
-        ctx, rows, us(window), ["account_id"], lambda fsum, n: fsum >= ratio * F.col("amount"))
-
-
-def loan_after_deposit(ctx: RuleContext, threshold=1_000_000, window=timedelta(days=1)) -> DataFrame:
+    return _on_timeline(ctx, cashout_sequence(ctx, **params))
+
+
+def deposit_sequence(ctx: RuleContext, threshold=1_000_000, window=timedelta(days=1)) -> Sequence:
+    return Sequence(F.col("is_in") & (F.col("amount") >= _dec(threshold)), F.col("is_loan"), us(window), lambda total, n: n > 0)
+
+
+def loan_after_deposit(ctx: RuleContext, **params) -> DataFrame:
     """Loans taken within a day after a large deposit, with that deposit."""
-    rows = ctx.period.select(
-        "account_id", "txn_id", "us", "amount",
-        (F.col("is_in") & (F.col("amount") >= _dec(threshold))).alias("is_trigger"),
-        F.col("is_loan").alias("is_follower")).filter(F.col("is_trigger") | F.col("is_follower"))
-    return _triggers_and_followers(ctx, rows, us(window), ["account_id"], lambda fsum, n: n > 0)
+    return _on_timeline(ctx, deposit_sequence(ctx, **params))
 
 
 def _amount_band(amount: Column, ratio) -> Column:
@@ -369,42 +345,33 @@ def linked_transfers(ctx: RuleContext, window=timedelta(days=1)) -> DataFrame:
     """Money entering one account of an identity and spread within a day to 2+ accounts
     of that identity; per identity, the first such inflow and its followers.
 
-    For each follower ``f`` (in (time, id) order within the identity) let ``nd(f)`` be the
-    time of the first later follower paying a different member.  A trigger at ``t``
-    reaches two receivers within ``(t, t + w]`` exactly when the smallest ``nd`` over
-    followers after ``t`` is at most ``t + w``; ``nd`` is found with running frames, so
-    no pairs are built."""
-    reach = us(window)
+    Money reaches two receivers within ``(t, t + w]`` exactly when two neighbouring followers, in (time, id)
+    order within the identity, lie in that time and pay different members.  So each follower that
+    pays another member than the one before it is noted at the earlier one's time, and an inflow at
+    ``t`` needs the earliest such note after ``t``.  Both steps hand extremes from hour to hour, so
+    that no pairs are built and a busy identity is spread over many tasks."""
+    reach, width, keys = us(window), us(ctx.config.carried_bucket), ["identity_id"]
     members = linked_members(ctx.dimension)
-    rows = ctx.period.drop("identity_id").join(members, "account_id")
+    recv = members.select(F.col("account_id").alias("receiver_account"), "identity_id")
+    rows = ctx.period.filter(F.col("category").isin("Inflow", "Outflow")) \
+        .select("account_id", "txn_id", "us", "receiver_account", "category").join(members, "account_id")
+    followers = materialise(rows.filter(F.col("category") == "Outflow").join(recv, ["receiver_account", "identity_id"])
+                            .select(*keys, "account_id", "txn_id", "us", "receiver_account"))
+    before = W.extremes(followers, keys, {"_before": F.struct("us", "txn_id", "receiver_account")}, width, in_order=True)
+    notes = before.filter(F.col("_before.receiver_account") != F.col("receiver_account")).select(
+        *keys, F.lit(None).cast("string").alias("account_id"), F.lit(None).cast("long").alias("txn_id"),
+        F.col("_before.us").alias("us"), F.col("us").alias("_second"))
     triggers = rows.filter(F.col("category") == "Inflow").select(
-        "identity_id", "account_id", "txn_id", "us", F.lit(None).cast("string").alias("receiver_account"),
-        F.lit(True).alias("is_trigger"))
-    recv = members.select(F.col("account_id").alias("receiver_account"), F.col("identity_id").alias("_rid"))
-    followers = rows.filter(F.col("category") == "Outflow").join(recv, "receiver_account") \
-        .filter(F.col("_rid") == F.col("identity_id")).select(
-            "identity_id", "account_id", "txn_id", "us", "receiver_account", F.lit(False).alias("is_trigger"))
-    keys = ["identity_id"]
-    width = W.bucket_width(ctx.config, 0, reach)
-    fb = W.with_buckets(followers, width, after=reach)
-    in_order = W.by_time(keys, ("us", "txn_id"))
-    fb = fb.withColumn("_start", F.when(
-        ~F.coalesce(F.lag("receiver_account").over(in_order) == F.col("receiver_account"), F.lit(False)),
-        F.col("us")))
-    later = W.by_time(keys, (F.col("us").desc(), F.col("txn_id").desc())).rowsBetween(
-        W.Window.unboundedPreceding, -1)
-    fb = fb.withColumn("_nd", F.min("_start").over(later))
-    tb = W.with_buckets(triggers, width, after=reach).withColumn("_nd", F.lit(None).cast("long"))
-    timeline = fb.drop("_start").unionByName(tb)
-    after_t = W.by_time(keys, (F.col("us").desc(),)).rangeBetween(W.Window.unboundedPreceding, -1)
-    timeline = timeline.withColumn("_next_nd", F.min("_nd").over(after_t))
-    qualifying = timeline.filter(F.col(W.OWN) & F.col("is_trigger")
-                                 & _false_if_null(F.col("_next_nd") <= F.col("us") + reach))
+        *keys, "account_id", "txn_id", "us", F.lit(None).cast("long").alias("_second"))
+    both = materialise(triggers.unionByName(notes))
+    qualifying = W.extremes(both, keys, {"_spread": F.col("_second")}, width, later=True).filter(F.col("txn_id").isNotNull() & (F.col("_spread") <= F.col("us") + reach))
     anchor = qualifying.groupBy(*keys).agg(F.min(F.struct("us", "txn_id", "account_id")).alias("a"))
-    first = anchor.select(F.col("a.txn_id").alias("txn_id"), F.col("a.account_id").alias("account_id"))
-    spread = followers.join(anchor, keys).filter(
-        (F.col("us") > F.col("a.us")) & (F.col("us") <= F.col("a.us") + reach)).select(*FLAGGED)
-    return first.unionByName(spread).distinct()
+    columns = [*keys, *FLAGGED, "us", "is_trigger"]
+    timed = followers.withColumn("is_trigger", F.lit(False)).select(*columns).unionByName(
+        both.filter("txn_id is not null").withColumn("is_trigger", F.lit(True)).select(*columns))
+    after = (F.col("us") > F.col("a.us")) & (F.col("us") <= F.col("a.us") + reach)
+    return timed.join(anchor, keys).filter(
+        F.when(F.col("is_trigger"), F.col("txn_id") == F.col("a.txn_id")).otherwise(after)).select(*FLAGGED)
 
 
 def shared_receiver(ctx: RuleContext, min_wallets=5, min_amount=100_000) -> DataFrame:
@@ -420,22 +387,48 @@ def shared_receiver(ctx: RuleContext, min_wallets=5, min_amount=100_000) -> Data
     return elig.join(popular, "receiver_account", "left_semi").select(*FLAGGED)
 
 
-def loan_funnel(ctx: RuleContext, window=timedelta(days=7)) -> DataFrame:
+def borrowed_outflow_sequence(ctx: RuleContext, window=timedelta(days=7)) -> Sequence:
+    """Outflows to an outside receiver after a loan: what ``loan_funnel`` looks at."""
+    outside = F.col("receiver_bank").isNull() | (F.col("receiver_bank") != ctx.config.own_bank)
+    return Sequence(F.col("is_loan"), F.col("is_out") & F.col("receiver_account").isNotNull() & outside
+                    & ~F.col("receiver_account_own"), us(window))
+
+
+def converging(outflows: DataFrame) -> DataFrame:
+    """Those of ``outflows`` whose receiver two or more accounts pay."""
+    receivers = outflows.groupBy("receiver_account").agg(F.min("account_id").alias("lo"), F.max("account_id").alias("hi"))
+    return outflows.join(receivers.filter("lo <> hi"), "receiver_account", "left_semi")
+
+
+def loan_funnel(ctx: RuleContext, **params) -> DataFrame:
     """Post-loan outflows from two or more borrowers converging on one outside receiver."""
-    cfg = ctx.config
-    reach = us(window)
-    rows = ctx.period.filter(F.col("is_loan") | F.col("is_out")).select(
-        "account_id", "txn_id", "us", "is_loan", "is_out", "receiver_account", "receiver_bank")
-    rows = W.frame_totals(rows, ["account_id"], -reach, -1, {"_loans": F.col("is_loan").cast("int")},
-                          us(cfg.carried_bucket))
-    elig = rows.filter(
-        F.col("is_out") & (F.col("_loans") > 0) & F.col("receiver_account").isNotNull()
-        & (F.col("receiver_bank").isNull() | (F.col("receiver_bank") != cfg.own_bank)))
-    elig = _with_own(ctx, elig, "receiver_account").filter(~F.col("receiver_account_own"))
-    converging = elig.groupBy("receiver_account").agg(
-        F.min("account_id").alias("lo"), F.max("account_id").alias("hi")) \
-        .filter(F.col("lo") != F.col("hi"))
-    return elig.join(converging, "receiver_account", "left_semi").select(*FLAGGED)
+    rule = {"rule": borrowed_outflow_sequence(ctx, **params)}
+    return converging(account_timeline(ctx, rule, keep=("receiver_account",))).select(*FLAGGED)
+
+
+# What describes each rule that is evaluated on the account timeline, by the rule's key.
+TIMELINE_RULES = {
+    "high_velocity": high_velocity_burst,
+    "structured_outflow": structured_outflow_burst,
+    "large_inflow_burst": large_inflow_spike,
+    "rapid_turnover": turnover_sequence,
+    "rapid_cashout": cashout_sequence,
+    "loan_after_deposit": deposit_sequence,
+    "loan_funnel": borrowed_outflow_sequence,
+}
+
+
+def account_timeline(ctx: RuleContext, rules: dict, keep=()) -> DataFrame:
+    """``(txn_id, account_id, rule)`` for the given timeline rules over the period."""
+    rows = _with_own(ctx, _with_own(ctx, ctx.period, "sender_account"), "receiver_account")
+    return timeline.flagged(rows, rules, us(ctx.config.carried_bucket), keep)
+
+
+def timeline_rules(ctx: RuleContext) -> DataFrame:
+    """``(txn_id, account_id, rule)`` for all of ``TIMELINE_RULES``, found together."""
+    found = materialise(account_timeline(ctx, {key: rule(ctx) for key, rule in TIMELINE_RULES.items()}, ("receiver_account",)))
+    funnel = F.col("rule") == "loan_funnel"
+    return found.filter(~funnel).unionByName(converging(found.filter(funnel))).select(*FLAGGED, "rule")
 
 
 # ===================================================================== against history
@@ -452,10 +445,9 @@ def dormant_reactivation(ctx: RuleContext, threshold=180) -> DataFrame:
     summary = joined.groupBy("account_id", "d1").agg(
         F.sum(F.when(F.col("txn_date") == F.col("d1"), F.col("count"))).alias("n1"),
         F.max(F.when(F.col("txn_date") < F.col("d1"), F.col("txn_date"))).alias("d2"))
-    first = ctx.period.agg(F.min("booked_at")).scalar()
     gap = F.when(F.col("n1") >= 2, F.lit(0)).otherwise(F.datediff("d1", "d2"))
     return summary.filter(
-        _false_if_null((gap > threshold) & (F.col("d1").cast("timestamp_ntz") >= first))
+        _false_if_null((gap > threshold) & (F.col("d1").cast("timestamp_ntz") >= ctx.bounds["first"]))
     ).select("account_id")
 
 
@@ -469,8 +461,7 @@ def surge_days(ctx: RuleContext, method="hybrid", historical_days=90, multiplier
     if method not in SURGE_METHODS:
         raise ValueError(f"unknown surge method {method!r}; expected one of {SURGE_METHODS}")
     day = us(DAY)
-    lo = ctx.period.agg(F.min("us")).scalar()
-    hi = ctx.period.agg(F.max("us")).scalar()
+    lo, hi = ctx.bounds["first_us"], ctx.bounds["latest_us"]
     n = F.greatest(F.floor((hi - lo) / day), F.lit(1))
     base = ctx.history.filter(F.col("is_out")).filter(
         (F.col("us") >= hi - (n + historical_days) * day) & (F.col("us") < lo))

@@ -15,10 +15,12 @@ in one pass, instead of re-aggregating a sliding frame for every row.
 Where a window spans days, buckets as long as the window would leave a busy account in a few
 tasks.  ``frame_totals`` keeps its buckets short whatever the window: rows enter and leave
 the running total, and each bucket starts from what the earlier ones carry over.
+``extremes`` does the same for values that have no sum.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,27 +82,71 @@ def forward_total(value: Column, keys, reach: int) -> Column:
     return F.sum(value).over(upto(keys, reach)) - F.coalesce(before, F.lit(0))
 
 
-def frame_totals(rows: DataFrame, keys, first: int, last: int, values: dict[str, Column], width: int,
-                 in_order: bool = False) -> DataFrame:
-    """``rows`` with a column per entry of ``values``: its sum over the rows of the same ``keys``
-    with time in [us + first, us + last].  With ``in_order`` (and ``last`` 0), of the rows at
-    the current time only those up to the current ``txn_id`` count.
+@dataclass(frozen=True)
+class Frame:
+    """Sums of ``values`` over the rows for which ``rows`` holds and whose time lies in [us + first, us + last].
 
-    A row adds its value to the running total at the first time whose frame holds it, and
-    takes it away after the last.  Only one total per key and bucket crosses buckets."""
+    With ``in_order`` (and ``last`` 0), of the rows at the current time only those up to the
+    current ``txn_id`` count."""
+
+    rows: Column
+    first: int
+    last: int
+    values: dict[str, Column]
+    in_order: bool = False
+
+
+def frame_totals(rows: DataFrame, keys, frames: list[Frame], width: int) -> DataFrame:
+    """``rows`` with a column per value of ``frames``: its sum over the frame's rows of the same ``keys``.
+
+    A row adds its values to the running totals at the first time whose frame holds it, and
+    takes them away after the last.  Only one total per value, key and bucket crosses buckets, and
+    all frames share one exchange and one sort."""
     t = F.col("us")
-    event = lambda at, own, sign: F.struct(at.alias("at"), F.lit(own).alias("own"), F.lit(sign).alias("sign"))
-    leaves = event(t - first + 1, False, -1)
-    events = [event(t, True, 1), leaves] if in_order else [event(t, True, 0), event(t - last, False, 1), leaves]
+    event = lambda at, own, frame, sign: F.struct(at.alias("at"), F.lit(own).alias("own"), F.lit(frame).alias("frame"),
+                                                  F.lit(sign).alias("sign"))
+    events, moved = [event(t, True, -1, 0)], {}
     at, own = F.col("_event.at"), F.col("_event.own")
-    moves = rows.withColumns(values).withColumn("_event", F.explode(F.array(*events))).withColumns({
-        "_key": F.struct(*keys), BUCKET: F.floor(at / F.lit(width)).cast("long"),
-        **{name: F.coalesce(F.col(name), F.lit(0)) * F.col("_event.sign") for name in values}})
+    for i, frame in enumerate(frames):
+        counts = F.col(f"_counts_{i}")
+        rows = rows.withColumn(f"_counts_{i}", F.coalesce(frame.rows, F.lit(False)))
+        events.append(F.when(counts, event(t - frame.first + 1, False, i, -1)))
+        if not frame.in_order:
+            events.append(F.when(counts, event(t - frame.last, False, i, 1)))
+        for name, value in frame.values.items():
+            moves = F.when(F.col("_event.frame") == i, F.col(f"_value_{name}") * F.col("_event.sign"))
+            if frame.in_order:
+                moves = moves.when(own & counts, F.col(f"_value_{name}"))
+            rows, moved[name] = rows.withColumn(f"_value_{name}", value), F.coalesce(moves, F.lit(0))
+    spare = [c for c in rows.columns if c.startswith(("_counts_", "_value_"))]
+    moves = rows.withColumn("_event", F.explode(F.filter(F.array(*events), lambda e: e.isNotNull()))) \
+        .withColumns({"_key": F.struct(*keys), BUCKET: F.floor(at / F.lit(width)).cast("long"), **moved}).drop(*spare)
     earlier = Window.partitionBy("_key").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = moves.groupBy("_key", BUCKET).agg(*[F.sum(name).alias(name) for name in values]).select(
-        "_key", BUCKET, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_carried_{name}") for name in values])
+    carried = moves.groupBy("_key", BUCKET).agg(*[F.sum(name).alias(name) for name in moved]).select(
+        "_key", BUCKET, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_carried_{name}") for name in moved])
     so_far = Window.partitionBy("_key", BUCKET).orderBy(at, own, "txn_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return moves.join(carried, ["_key", BUCKET]) \
-        .withColumns({name: F.sum(name).over(so_far) + F.col(f"_carried_{name}") for name in values}) \
-        .filter(own).drop("_key", "_event", *[f"_carried_{name}" for name in values])
+        .withColumns({name: F.sum(name).over(so_far) + F.col(f"_carried_{name}") for name in moved}) \
+        .filter(own).drop("_key", "_event", *[f"_carried_{name}" for name in moved])
+
+
+def extremes(rows: DataFrame, keys, values: dict[str, Column], width: int, later: bool = False,
+             in_order: bool = False) -> DataFrame:
+    """``rows`` with a column per entry of ``values``: its largest value over all earlier rows of the same
+    ``keys``, or with ``later`` its smallest over all later ones.
+
+    Rows at the current time don't count; with ``in_order`` they do, by ``txn_id``.  Extremes can't be
+    taken away again as sums can, so each bucket's own extreme is handed on to the buckets after it."""
+    pick, better = (F.min, F.least) if later else (F.max, F.greatest)
+    turn = (lambda c: F.col(c).desc()) if later else F.col
+    rows = rows.withColumns({BUCKET: F.floor(F.col("us") / F.lit(width)).cast("long"), **values})
+    before = Window.partitionBy(*keys).orderBy(turn(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*keys, BUCKET).agg(*[pick(name).alias(name) for name in values]).select(
+        *keys, BUCKET, *[pick(name).over(before).alias(f"_carried_{name}") for name in values])
+    within = Window.partitionBy(*keys, BUCKET)
+    within = within.orderBy(turn("us"), turn("txn_id")).rowsBetween(Window.unboundedPreceding, -1) if in_order else \
+        within.orderBy(turn("us")).rangeBetween(Window.unboundedPreceding, -1)
+    return rows.join(carried, [*keys, BUCKET]) \
+        .withColumns({name: better(pick(name).over(within), F.col(f"_carried_{name}")) for name in values}) \
+        .drop(BUCKET, *[f"_carried_{name}" for name in values])

@@ -7,22 +7,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.rules import ACCOUNT_FLAGS, ALL_FLAGS, ROW_FLAGS, RULES, RuleContext
+from ledgerwatch.operators.rules import (ALL_FLAGS, ROW_FLAGS, RULES, TIMELINE_RULES, RuleContext,
+                                         timeline_rules)
 from ledgerwatch.schemas import TOTAL
 
 
 def flag_transactions(ctx: RuleContext) -> DataFrame:
     """Every period row with one boolean per row-level rule.
 
-    Row predicates are evaluated as columns in place.  The other rules each yield the
-    ids they flag; those id sets are unioned, folded to one row per flagged id with a
+    Row predicates are evaluated as columns in place.  The rules on an account's timeline are
+    found together.  The other rules each yield the ids they flag; those id sets are unioned, folded to one row per flagged id with a
     ``bool_or`` per rule, and left-joined to the period rows once."""
     period = ctx.period
     predicates = {r.flag: r.predicate(ctx.config) for r in RULES if r.level == "row" and r.predicate}
     derived = [r for r in RULES if r.level == "row" and not r.predicate]
-    parts = [r.run(ctx).select("txn_id", F.lit(i).alias("_rule")) for i, r in enumerate(derived)]
-    hits = reduce(DataFrame.unionByName, parts).groupBy("txn_id").agg(
-        *[F.bool_or(F.col("_rule") == i).alias(r.flag) for i, r in enumerate(derived)])
+    alone = [r.run(ctx).select("txn_id", F.lit(r.key).alias("rule")) for r in derived if r.key not in TIMELINE_RULES]
+    hits = reduce(DataFrame.unionByName, alone, timeline_rules(ctx).select("txn_id", "rule")).groupBy("txn_id").agg(
+        *[F.bool_or(F.col("rule") == r.key).alias(r.flag) for r in derived])
     out = period.withColumns(predicates).join(hits, "txn_id", "left")
     return out.withColumns({f: F.coalesce(F.col(f), F.lit(False)) for f in ROW_FLAGS if f not in predicates})
 

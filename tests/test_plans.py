@@ -1,6 +1,10 @@
 """Physical-plan properties of the screening run."""
 
+import re
+
 from ledgerwatch import jobs
+from ledgerwatch.operators import rules, timeline
+from ledgerwatch.plans.flags import flag_transactions
 from ledgerwatch.plans.period import select_period
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -13,7 +17,6 @@ def _plan(df):
 def test_flag_plan_is_jvm_only_and_has_no_pairs(spark, sf01):
     run = jobs.screening(spark, sf01)
     ctx = run.context
-    from ledgerwatch.plans.flags import flag_transactions
     plan = _plan(flag_transactions(ctx))
     for word in FORBIDDEN:
         assert word not in plan, word
@@ -35,3 +38,14 @@ def test_rule_reads_only_its_columns_of_the_period(spark, sf01):
     plan = _plan(jobs.screening(spark, sf01).rule("odd_hour"))
     assert "ReadSchema: struct<txn_id:bigint,account_id:string,txn_hour:int,is_out:boolean>" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_all_rules_together_need_few_shuffles(spark, sf01, monkeypatch):
+    """Counts those of the tables stored on the way too."""
+    ctx = jobs.screening(spark, sf01).context
+    shuffles = lambda df: len(re.findall(r"(?<!Broadcast)(?<!Reused)Exchange [hrS]", _plan(df)))
+    stored = []
+    for module in (rules, timeline):
+        store = module.materialise
+        monkeypatch.setattr(module, "materialise", lambda df, store=store: stored.append(shuffles(df)) or store(df))
+    assert shuffles(flag_transactions(ctx)) + sum(stored) <= 40

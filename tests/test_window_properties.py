@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.timecols import us
 from ledgerwatch.operators import rules as R
 from ledgerwatch.operators import windows as W
+from ledgerwatch.plans.flags import flag_transactions
 from tests.rows import CONFIG, MIN, T0, context, ids, row
 
 TINY_BUCKETS = replace(CONFIG, min_bucket=timedelta(seconds=1), bucket_factor=1,
@@ -113,9 +114,37 @@ def test_week_long_windows_against_brute_force(spark, seed):
         brute_structured_outflow(rows, timedelta(days=7), 12)
 
 
+def brute_linked_transfers(rows, w):
+    linked = {"A": "I", "B": "I", "C": "I", "D": "J", "E": "J"}
+    flagged = set()
+    for identity in ("I", "J"):
+        mine = sorted((r for r in rows if linked.get(r["account_id"]) == identity), key=lambda r: (r["booked_at"], r["txn_id"]))
+        for t in (r for r in mine if r["category"] == "Inflow"):
+            spread = [f for f in mine if f["category"] == "Outflow" and linked.get(f["receiver_account"]) == identity
+                      and t["booked_at"] < f["booked_at"] <= t["booked_at"] + w]
+            if len({f["receiver_account"] for f in spread}) > 1:
+                flagged |= {t["txn_id"], *(f["txn_id"] for f in spread)}
+                break
+    return sorted(flagged)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_linked_transfers_against_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    rows = [row(i, rnd.randrange(0, 24) * rnd.choice([1, 10, 60]) * 5 * MIN, category=rnd.choice(["Inflow", "Outflow", "Outflow"]),
+                account=rnd.choice("ABCDEF"), receiver_account=rnd.choice(["A", "A", "B", "C", "D", "E", "F", None]))
+            for i in range(1, rnd.choice([20, 60, 120]))]
+    dims = [(a, None, 2, None, {"A": "I", "B": "I", "C": "I", "D": "J", "E": "J"}.get(a)) for a in "ABCDEF"]
+    for config in (CONFIG, TINY_BUCKETS):
+        ctx = context(spark, rows, dims=dims, config=config)
+        for w in (10 * MIN, timedelta(hours=3)):
+            assert ids(R.linked_transfers(ctx, window=w)) == brute_linked_transfers(rows, w)
+
+
 def test_busy_account_is_spread_over_many_buckets(spark):
     rows = context(spark, [row(i, 10 * i * MIN) for i in range(1008)]).period
-    totals = W.frame_totals(rows, ["account_id"], -us(timedelta(days=7)), 0, {"n": F.lit(1)}, us(CONFIG.carried_bucket))
+    totals = W.frame_totals(rows, ["account_id"], [W.Frame(F.lit(True), -us(timedelta(days=7)), 0, {"n": F.lit(1)})],
+                            us(CONFIG.carried_bucket))
     assert totals.agg(F.max("n")).first()[0] == 1008
     assert totals.groupBy(W.BUCKET).count().agg(F.max("count")).first()[0] <= 6
 
@@ -152,8 +181,17 @@ def test_bucket_width_does_not_change_results(spark, seed):
         assert ids(case(wide)) == ids(case(narrow))
 
 
-def test_flagging_keeps_row_count(spark):
-    from ledgerwatch.plans.flags import flag_transactions
+def test_rules_flag_the_same_rows_together_and_alone(spark):
     rows = random_rows(7)
+    for r in rows:
+        r["amount"], r["tier"], r["opened_at"] = r["amount"] * 3, 3, T0
     ctx = context(spark, rows)
-    assert flag_transactions(ctx).count() == len(rows)
+    together = flag_transactions(ctx).collect()
+    assert len(together) == len(rows)
+    fired = set()
+    for rule in R.RULES:
+        if rule.level == "row":
+            alone = ids(rule.run(ctx))
+            assert sorted(r["txn_id"] for r in together if r[rule.flag]) == alone, rule.key
+            fired |= {rule.key} if alone else set()
+    assert len(fired & R.TIMELINE_RULES.keys()) >= 4
