@@ -45,3 +45,40 @@ def test_status_does_not_depend_on_the_order_of_arrival(spark, order):
     want = {(1, "A", "successful"), (4, "A", "reversed")}
     assert {tuple(r) for r in cleaning.resolve_status(whole, CONFIG).collect()} == want
     assert sorted(map(tuple, resolution.read_status(spark, state).collect())) == sorted(want)
+
+
+def _stream(spark, batches, **static):
+    state = shared_dir(spark, "tests", f"stream-{uuid.uuid4().hex}")
+    for rows in batches:
+        resolution.process_batch(spark, spark.createDataFrame(rows, schemas.POSTINGS), state, CONFIG, **static)
+    return state
+
+
+def test_tokens_meet_narrations_in_any_order(spark):
+    """A usual reference, one below the index's length and one beyond its key, before and after their originals."""
+    references = ["KT0017841A2B3C", "short7", "R" * 20 + "long" * 5]
+    originals = [_posting(i, MORNING, "-5.00", f"to a shop|{ref}|x") for i, ref in enumerate(references)]
+    originals += [_posting(7, MORNING, "-5.00", "to a shop|KT0017841A2B3D|" + "R" * 20 + "longer")]
+    entries = [_posting(10 + i, NOON, "5.00", f"Reversal: {ref}\n") for i, ref in enumerate(references)]
+    for batches in ([originals, entries], [entries, originals], [originals + entries]):
+        state = _stream(spark, batches)
+        found = {r["txn_id"]: r["status"] for r in resolution.read_status(spark, state).collect()}
+        assert found == {0: "reversed", 1: "reversed", 2: "reversed", 7: "successful"}
+
+
+def test_new_tokens_probe_the_index_alone(spark):
+    state = _stream(spark, [[_posting(1, MORNING, "-5.00", "to a shop|KT0017841A2B3C|x")]])
+    words = spark.createDataFrame([("KT0017841A2B3C",)], "word string")
+    found = resolution.seen_with(spark, state, words, 32)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "/originals" not in plan and "part" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert [r["txn_id"] for r in found.collect()] == [1]
+
+
+def test_alerts_carry_the_rule_flags_and_go_when_reversed(spark):
+    night = datetime(2026, 3, 2, 2)
+    rows = [_posting(1, night, "-50.00", "to a friend"), _posting(2, night, "-60.00", "to a shop")]
+    dimension = spark.createDataFrame([], "account_id string, opened_at timestamp_ntz, tier int, business_line string, identity_id string")
+    loans = spark.createDataFrame([], "txn_id long, loan_category string")
+    state = _stream(spark, [rows, rows, [_posting(3, NOON, "60.00", "RVSL_ETRN_2")]], loans=loans, dimension=dimension)
+    assert [tuple(r) for r in resolution.read_alerts(spark, state).collect()] == [(1, "A", "flag_odd_hour")]
