@@ -3,7 +3,7 @@
 The postings are made up for the tests."""
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -11,7 +11,7 @@ import pytest
 from ledgerwatch import schemas
 from ledgerwatch.operators import cleaning
 from ledgerwatch.session import shared_dir
-from ledgerwatch.streaming import resolution
+from ledgerwatch.streaming import resolution, velocity
 from tests.rows import CONFIG
 
 MORNING, NOON = datetime(2026, 3, 2, 9), datetime(2026, 3, 2, 12)
@@ -82,3 +82,21 @@ def test_alerts_carry_the_rule_flags_and_go_when_reversed(spark):
     loans = spark.createDataFrame([], "txn_id long, loan_category string")
     state = _stream(spark, [rows, rows, [_posting(3, NOON, "60.00", "RVSL_ETRN_2")]], loans=loans, dimension=dimension)
     assert [tuple(r) for r in resolution.read_alerts(spark, state).collect()] == [(1, "A", "flag_odd_hour")]
+
+
+def test_velocity_alerts_with_late_rows_and_a_restart(spark):
+    """Six large outflows of A within minutes, of which one is reversed later; seven of B, one of them a day late."""
+    def outflow(i, account, at):
+        return _posting(i, at, "-2000000.00", "to a shop")[:2] + (account,) + _posting(i, at, "-2000000.00", "to a shop")[3:]
+    minute = lambda i: MORNING + timedelta(seconds=40 * i)
+    first = [outflow(i, "A", minute(i)) for i in range(6)] + [outflow(20 + i, "B", minute(i)) for i in range(5)]
+    second = [outflow(90, "C", MORNING + timedelta(days=1)), outflow(25, "B", minute(5)), first[0]]
+    third = [outflow(91, "C", MORNING + timedelta(days=30)), _posting(92, NOON + timedelta(days=30), "5.00", "RVSL_ETRN_3")]
+    root = shared_dir(spark, "tests", f"stream-{uuid.uuid4().hex}")
+    loans = spark.createDataFrame([], "txn_id long, loan_category string")
+    seen = []
+    for rows in (first, second, third):
+        spark.createDataFrame(rows, schemas.POSTINGS).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        velocity.run(spark, f"{root}/source", f"{root}/state", CONFIG, loans)
+        seen.append(sorted(r["txn_id"] for r in velocity.read_alerts(spark, f"{root}/state", CONFIG).collect()))
+    assert seen == [[0, 1, 2, 3, 4, 5], [0, 1, 2, 3, 4, 5, *range(20, 26)], [*range(20, 26)]]
