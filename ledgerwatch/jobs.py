@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from ledgerwatch.config import Period, ScreenConfig
 from ledgerwatch.operators import cleaning
 from ledgerwatch.operators.rules import ROW_FLAGS
-from ledgerwatch.plans import analytics, anomaly, backfill
+from ledgerwatch.plans import analytics, anomaly, backfill, tracing
 from ledgerwatch.plans import period as periodplans
 from ledgerwatch.plans.screen import Screening, read_report, write_reports as _write_reports, screen as _screen
 from ledgerwatch.session import shared_dir
 from ledgerwatch.sources import tables
-from ledgerwatch.sources.exports import load_inputs, scan_folder as read_folder
+from ledgerwatch.sources.exports import load_inputs, read_export, scan_folder as read_folder
 
 # The institution whose exports these jobs screen: its name as written in narrations
 # and its registered organisation name.  Own accounts come from house_accounts.
@@ -253,6 +253,18 @@ def surge_percentile_approx(spark, data_dir):
     return analytics.surge_percentile_approx(screening(spark, data_dir).context)
 
 
+def _case_outcomes(spark, data_dir):
+    """Investigated cases, each once, with ``outcome`` as ``confirmed``, ``cleared`` or null."""
+    cases = read_export(spark, f"{data_dir}/case_outcomes.parquet", "case_outcomes")
+    return cases.withColumn("outcome", F.lower(F.trim("outcome"))).dropDuplicates(["case_id"])
+
+
+def trace_funds(spark, data_dir):
+    """Where the money of accounts with a confirmed case went, over any number of transfers."""
+    sources = _case_outcomes(spark, data_dir).filter("outcome = 'confirmed'").select("account_id")
+    return tracing.trace_funds(clean_ledger(spark, data_dir), sources, account_dimension(spark, data_dir))
+
+
 # ------------------------------------------------------------------ maintained tables and backfills
 
 def _table_dir(spark, kind: str, data_dir: str) -> str:

@@ -58,6 +58,14 @@ HOUSE_ACCOUNTS = T.StructType([
     T.StructField("purpose", T.StringType()),
 ])
 
+CASE_OUTCOMES = T.StructType([
+    T.StructField("case_id", T.LongType()),
+    T.StructField("account_id", T.StringType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("closed_at", T.TimestampNTZType()),
+    T.StructField("outcome", T.StringType()),
+])
+
 # Columns each input must carry; the rest of a declared schema may be absent.
 REQUIRED = {
     "postings": ["txn_id", "account_id", "booked_at", "signed_amount", "balance", "notes",
@@ -67,6 +75,7 @@ REQUIRED = {
     "profiles": ["account_id", "tier", "business_line", "identity_id"],
     "weights": ["flag_name", "weight"],
     "house_accounts": ["account_no"],
+    "case_outcomes": ["case_id", "account_id", "run_date", "outcome"],
 }
 
 TABLES = {
@@ -76,4 +85,5 @@ TABLES = {
     "profiles": PROFILES,
     "weights": WEIGHTS,
     "house_accounts": HOUSE_ACCOUNTS,
+    "case_outcomes": CASE_OUTCOMES,
 }
