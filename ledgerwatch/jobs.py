@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.config import Period, ScreenConfig
 from ledgerwatch.operators import cleaning
 from ledgerwatch.operators.rules import ROW_FLAGS
-from ledgerwatch.plans import analytics, anomaly, backfill, tracing
+from ledgerwatch.plans import analytics, anomaly, backfill, cases, tracing
 from ledgerwatch.plans import period as periodplans
 from ledgerwatch.plans.screen import Screening, read_report, write_reports as _write_reports, screen as _screen
 from ledgerwatch.session import shared_dir
@@ -291,10 +291,34 @@ def upsert_accounts(spark, data_dir):
 BACKFILL_FIRST, BACKFILL_LAST = date(2026, 6, 1), date(2026, 6, 30)
 
 
+def _runs(spark, data_dir):
+    """The June runs with all flags; dates that are finished are not run again."""
+    folder = _table_dir(spark, "daily-runs", data_dir)
+    return folder, backfill.backfill(screening(spark, data_dir), folder, BACKFILL_FIRST, BACKFILL_LAST)
+
+
 def backfill_screen(spark, data_dir):
     """Account scores for every run date of June 2026, each screening the week before it."""
-    base = screening(spark, data_dir)
-    return backfill.backfill(base, _table_dir(spark, "backfill", data_dir), BACKFILL_FIRST, BACKFILL_LAST)
+    return _runs(spark, data_dir)[1].select("run_date", "account_id", "risk_score", "risk_level")
+
+
+def case_queue(spark, data_dir):
+    """The June runs as investigation cases, one for each stretch of days on which an account is in alert."""
+    folder, runs = _runs(spark, data_dir)
+    book = _table_dir(spark, "case-book", data_dir)
+    cases.add_runs(spark, book, runs)
+    return cases.case_queue(spark, book, backfill.alert_postings(spark, folder, BACKFILL_FIRST, BACKFILL_LAST), BACKFILL_LAST)
+
+
+def risk_level_changes(spark, data_dir):
+    """Accounts whose risk level changed from one June run to the next."""
+    return cases.risk_level_changes(_runs(spark, data_dir)[1])
+
+
+def rule_effectiveness(spark, data_dir):
+    """How each rule's alerts in June held up under investigation."""
+    weights = _inputs(spark, data_dir, ["weights"]).weights
+    return cases.rule_effectiveness(_runs(spark, data_dir)[1], _case_outcomes(spark, data_dir), weights)
 
 
 def scan_folder(spark, folder):

@@ -3,7 +3,8 @@
 The cleaned ledger does not depend on the period, so it is built once and shared by
 every run.  Each run date writes its own partition folder (``run_date=YYYY-MM-DD``),
 replacing only that folder, and then a completion marker; on restart, dates with a
-marker are skipped, and a date stopped midway is simply written again.  Runs are
+marker are skipped, and a date stopped midway is simply written again.  A run leaves its account scores
+with all flags, and the flagged postings of the accounts in alert.  Runs are
 submitted from a small thread pool so that the scheduler can overlap their stages.
 """
 
@@ -12,13 +13,18 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import Period
+from ledgerwatch.operators.rules import ALL_FLAGS, ROW_FLAGS
 from ledgerwatch.plans.screen import Screening
+from ledgerwatch.session import materialise
 from ledgerwatch.sources.tables import _exists
 
+# An account at one of these levels is in alert.
+ALERT_LEVELS = ("High", "Critical")
+
 
 def run_dates(first: date, last: date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
@@ -32,7 +38,7 @@ def period_for(run_date: date) -> Period:
 def backfill(base: Screening, out_dir: str, first: date, last: date, redo: bool = False,
              workers: int = 4) -> DataFrame:
     """Account scores for every run date in ``[first, last]`` as
-    ``(run_date, account_id, risk_score, risk_level)``."""
+    ``(run_date, account_id, risk_score, risk_level)`` and one column per flag."""
     spark = base.inputs.postings.sparkSession
     base.screening_ledger  # build the shared ledger once, before the runs fan out
 
@@ -41,14 +47,29 @@ def backfill(base: Screening, out_dir: str, first: date, last: date, redo: bool
 
     def one(d: date) -> None:
         run = base.for_period(period_for(d))
-        run.account_risk.select("account_id", "risk_score", "risk_level") \
-            .write.mode("overwrite").parquet(f"{out_dir}/run_date={d.isoformat()}")
+        accounts = materialise(run.account_risk.select("account_id", "risk_score", "risk_level", *ALL_FLAGS))
+        alerted = accounts.filter(F.col("risk_level").isin(*ALERT_LEVELS)).select("account_id")
+        flagged = run.flagged.filter(F.greatest(*[F.col(f) for f in ROW_FLAGS])).join(alerted, "account_id", "left_semi")
+        flagged.select("txn_id", "account_id", "amount").write.mode("overwrite").parquet(_part(out_dir, "postings", d))
+        accounts.write.mode("overwrite").parquet(_part(out_dir, "accounts", d))
         spark.createDataFrame([(d, datetime.now())], "run_date date, completed_at timestamp") \
             .write.mode("overwrite").parquet(f"{out_dir}/_completed/run_date={d.isoformat()}")
 
     todo = [d for d in run_dates(first, last) if redo or not done(d)]
     with ThreadPoolExecutor(max_workers=workers) as pool:
         list(pool.map(one, todo))
-    out = spark.read.option("basePath", out_dir).parquet(
-        *[f"{out_dir}/run_date={d.isoformat()}" for d in run_dates(first, last)])
-    return out.select(F.col("run_date").cast("date").alias("run_date"), "account_id", "risk_score", "risk_level")
+    return _read(spark, out_dir, "accounts", first, last).select("run_date", "account_id", "risk_score", "risk_level", *ALL_FLAGS)
+
+
+def alert_postings(spark: SparkSession, out_dir: str, first: date, last: date) -> DataFrame:
+    """``(run_date, account_id, txn_id, amount)``: what was flagged on accounts in alert, after ``backfill``."""
+    return _read(spark, out_dir, "postings", first, last).select("run_date", "account_id", "txn_id", "amount")
+
+
+def _part(out_dir: str, name: str, d: date) -> str:
+    return f"{out_dir}/{name}/run_date={d.isoformat()}"
+
+
+def _read(spark: SparkSession, out_dir: str, name: str, first: date, last: date) -> DataFrame:
+    parts = [_part(out_dir, name, d) for d in run_dates(first, last)]
+    return spark.read.option("basePath", f"{out_dir}/{name}").parquet(*parts).withColumn("run_date", F.col("run_date").cast("date"))
