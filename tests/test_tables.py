@@ -65,5 +65,5 @@ def test_backfill_resumes_without_duplicates(spark):
     assert more.count() == more.select("run_date", "account_id").distinct().count()
     direct = base.for_period(backfill.period_for(date(2026, 6, 12))).account_risk \
         .select("account_id", "risk_score", "risk_level")
-    got = more.filter(F.col("run_date") == date(2026, 6, 12)).drop("run_date")
+    got = more.filter(F.col("run_date") == date(2026, 6, 12)).select(*direct.columns)
     assert sorted(direct.collect()) == sorted(got.collect())
