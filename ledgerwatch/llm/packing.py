@@ -36,7 +36,7 @@ class ByteTokenizer:
     """Byte-level BPE over a ``tokenizers`` JSON file, for many texts at once.
 
     A token never reaches over the start of a " word", so texts are cut there.  The distinct
-    pieces of a block are encoded in one go and remembered, up to ``remember`` or one block's,
+    pieces of a block are encoded in one go and remembered, up to ``remember`` of usual length or one block's,
     and every text gathers its pieces' ids."""
 
     def __init__(self, definition: str, remember: int = 500_000):
@@ -76,7 +76,7 @@ class ByteTokenizer:
         alone = np.zeros(len(at) - 1, bool)
         alone[first[:-1][offsets[:-1] < offsets[1:]]] = True
         hashes, example, piece = np.unique(span_hashes(data, at) + alone, return_index=True, return_inverse=True)
-        if len(self.known) + len(hashes) > self.remember:
+        if len(self.known) + len(hashes) > self.remember or len(self.pool) > 8 * self.remember:
             self._forget()
         new = ~np.isin(hashes, self.known, assume_unique=True)
         self._learn(data.tobytes(), at, alone, hashes[new], example[new])

@@ -37,7 +37,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives and list the records as read back."""
     folder = shared_dir(spark, "ledgerwatch", "archives", uuid.uuid4().hex)
-    warc.write_archives(_table(spark, data_dir, "pages"), folder).write.format("noop").mode("overwrite").save()
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder).drop("payload", "url")
 
 

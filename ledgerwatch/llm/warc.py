@@ -1,9 +1,9 @@
 """Write web pages as sharded WARC archives, the same bytes on every run, and read them back.
 
-Pages are range-sorted by id, so that each task writes one run of neighbouring pages; a task
-rolls to a new file once the current one has its compressed size.  Files are written
-under temporary names and renamed, and each task then writes a manifest of its files.  A
-task that runs again writes the same files again, and readers take only what manifests list.
+Pages are range-sorted by id into shards whose bounds follow from counts of all ids.  A shard rolls to
+a new file once the current one has its compressed size.  Files are named by shard, written
+under temporary names and renamed, so a task that runs again, or on another cluster, writes the same
+files.  The write ends with a manifest of all its files, and readers take only what the latest lists.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ import gzip
 import hashlib
 import io
 import json
+import time
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RECORDS = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, " \
@@ -56,10 +56,19 @@ def _record(page_id, url: str | None, payload: bytes | None, size: int, digest:
     return gzip.compress(f"WARC/1.1\r\n{text}\r\n".encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
-def write_archives(pages: DataFrame, folder: str, roll_bytes: int = 32 << 20, id_col: str = "page_id",
+def _shards(ids: DataFrame, shard_rows: int) -> tuple[int, DataFrame]:
+    """A width, and ``(block, shard)`` for the blocks of that many ids that hold any (70,000 at most)."""
+    low, high = ids.agg(F.min("page_id"), F.max("page_id")).first()
+    width = ((high or 0) - (low or 0)) // 65_536 + 1
+    counts = ids.filter("page_id is not null").groupBy(F.expr(f"page_id div {width}").alias("block")).count()
+    before = F.sum("count").over(Window.orderBy("block")) - F.col("count")
+    return width, counts.select("block", F.floor(before / shard_rows).alias("shard"))
+
+
+def write_archives(pages: DataFrame, folder: str, roll_bytes: int = 32 << 20, shard_rows: int = 10_000, id_col: str = "page_id",
                    url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Write one WARC record per page under ``folder`` (a URI every executor can reach), and
-    return the manifest: ``file``, ``records``, ``bytes``.
+    return the manifest: ``file``, ``records``, ``bytes``.  An empty table has an empty one.
 
     Of pages with equal payloads the one with the smallest id is stored in full, the others
     as revisits that refer to it.  A null page text is an empty payload.  Rows that repeat an
@@ -75,15 +84,20 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = 32 << 20, id
         "page_id", F.lit(None).cast("string").alias("url"), "digest", F.lit(None).cast("binary").alias("payload"),
         "first")
     both = rows.withColumn("first", F.lit(None).cast("long")).unionByName(notes)
-    ordered = both.repartitionByRange("page_id", "digest") \
-        .sortWithinPartitions("page_id", "digest", F.col("payload").isNotNull(), "url")
+    width, shards = _shards(pages.select(F.col(id_col).cast("long").alias("page_id")), shard_rows)
+    ordered = both.withColumn("block", F.expr(f"page_id div {width}")).join(F.broadcast(shards), "block", "left") \
+        .select(*both.columns, F.coalesce("shard", F.lit(0)).alias("shard")).repartition("shard") \
+        .sortWithinPartitions("shard", "page_id", "digest", F.col("payload").isNotNull(), "url")
     target = folder.rstrip("/")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = _Files(target, TaskContext.get().partitionId(), roll_bytes)
+        files, done = None, []
         first, turn = None, 0
         for batch in batches:
-            for page_id, url, digest, payload, note in zip(*[c.to_pylist() for c in batch.columns]):
+            for page_id, url, digest, payload, note, shard in zip(*[c.to_pylist() for c in batch.columns]):
+                if files is None or files.shard != shard:
+                    done += files.close() if files else []
+                    files = _Files(target, shard, roll_bytes)
                 if payload is None:
                     first, turn = note, 0
                     continue
@@ -92,20 +106,32 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = 32 << 20, id
                 body = payload if refers_to is None else None
                 files.add(_record(page_id, url, body, len(payload), name, turn, refers_to))
                 turn += 1
-        done = files.close()
+        done += files.close() if files else []
         yield pa.RecordBatch.from_pylist(done, pa.schema([("file", pa.string()), ("records", pa.int64()),
                                                           ("bytes", pa.int64())]))
 
-    return ordered.mapInArrow(run, "file string, records long, bytes long")
+    # A row without file tells readers of a write that has none.
+    spark, written = pages.sparkSession, F.lit(time.time_ns()).alias("written")
+    listed = ordered.mapInArrow(run, "file string, records long, bytes long").unionByName(
+        spark.createDataFrame([(None, 0, 0)], "file string, records long, bytes long"))
+    listed.select("*", written).write.mode("append").parquet(f"{target}/manifest")
+    return read_manifest(spark, folder)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """``file``, ``records`` and ``bytes`` of the latest finished write."""
+    writes = spark.read.schema("file string, records long, bytes long, written long").parquet(f"{folder.rstrip('/')}/manifest")
+    latest = writes.agg(F.max("written")).first()[0]
+    return writes.filter((F.col("written") == latest) & F.col("file").isNotNull()).drop("written")
 
 
 class _Files:
-    """The archives of one task."""
+    """The archives of one shard."""
 
-    def __init__(self, folder: str, part: int, roll_bytes: int):
+    def __init__(self, folder: str, shard: int, roll_bytes: int):
         self.fs, self.folder = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else
                                                       f"file://{folder}")
-        self.part, self.roll, self.done = part, roll_bytes, []
+        self.shard, self.roll, self.done = shard, roll_bytes, []
         self.buffer, self.records = io.BytesIO(), 0
         self.fs.create_dir(self.folder, recursive=True)
 
@@ -123,24 +149,21 @@ class _Files:
 
     def finish(self) -> None:
         if self.records:
-            name = f"pages-{self.part:05d}-{len(self.done):05d}.warc.gz"
+            name = f"pages-{self.shard:05d}-{len(self.done):05d}.warc.gz"
             self.put(name, self.buffer.getvalue())
             self.done.append({"file": name, "records": self.records, "bytes": self.buffer.tell()})
         self.buffer, self.records = io.BytesIO(), 0
 
     def close(self) -> list[dict]:
         self.finish()
-        if self.done:
-            self.put(f"manifest-{self.part:05d}.json", "\n".join(map(json.dumps, self.done)).encode())
         return self.done
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archives that the manifests under ``folder`` list.
+    """Every record of the archives of the latest finished write to ``folder``.
 
     Payloads are checked against their digests; a revisit has no payload of its own."""
-    listed = spark.read.schema("file string, records long, bytes long").json(f"{folder}/manifest-*.json")
-    paths = listed.select(F.concat(F.lit(folder.rstrip("/") + "/"), "file").alias("path"), "records")
+    paths = read_manifest(spark, folder).select(F.concat(F.lit(folder.rstrip("/") + "/"), "file").alias("path"), "records")
     files = paths.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -104,6 +104,19 @@ def test_archives_round_trip(spark, tmp_path):
                for r in records if r["record_type"] == "revisit")
 
 
+def test_archives_are_the_same_bytes_on_every_run(spark, tmp_path):
+    rows = [(i * 977, f"http://example.org/{i}", html) for i, html in enumerate(near_copies())] + [(None, None, "no id")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    contents = []
+    for name, parts in ("a", 1), ("b", 7):
+        listed = warc.write_archives(pages.repartition(parts), str(tmp_path / name), roll_bytes=4000, shard_rows=20).collect()
+        contents.append({r["file"]: (tmp_path / name / r["file"]).read_bytes() for r in listed})
+    assert contents[0] == contents[1] and len({name.split("-")[1] for name in contents[0]}) > 2
+    for fewer in pages.limit(3), pages.limit(0):
+        warc.write_archives(fewer, str(tmp_path / "b"))
+        assert warc.read_archives(spark, str(tmp_path / "b")).count() == fewer.count()
+
+
 def test_placement_is_even_and_stable(spark):
     names = [f"s{i}" for i in range(7)]
     slots = collections.Counter(sharding.slot_table(names, 1009))
