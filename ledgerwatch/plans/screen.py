@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.config import Period, ScreenConfig
 from ledgerwatch.operators import cleaning, rules
-from ledgerwatch.operators.rules import ACCOUNT_FLAGS, ROW_FLAGS, ALL_FLAGS, RULES, RULES_BY_KEY, RuleContext
+from ledgerwatch.operators.rules import ALL_FLAGS, ROW_FLAGS, RULES, RuleContext
 from ledgerwatch.plans import flags as flagplans
 from ledgerwatch.plans import period as periodplans
 from ledgerwatch.plans import reports, scoring
@@ -101,8 +101,9 @@ class Screening:
 
     @cached_property
     def matrix(self) -> DataFrame:
+        """Every account with its 25 flags, written once for the account report and the summary."""
         account_level = {r.flag: r.run(self.context) for r in RULES if r.level == "account"}
-        return flagplans.account_flag_matrix(self.context, self.rollup, account_level)
+        return materialise(flagplans.account_flag_matrix(self.context, self.rollup, account_level))
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the screening jobs rely on; a cluster's own defaults for anything else stand.
@@ -55,8 +58,33 @@ def materialise(df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
 
     Used where one result feeds many branches of a run: each branch then reads only the
     columns and row groups it needs instead of recomputing (and re-shuffling) its inputs,
-    plans stay small, nothing stays cached, and a lost executor loses nothing."""
+    plans stay small, nothing stays cached, and a lost executor loses nothing.  The tables go when
+    the program ends, or with ``remove_run_tables``."""
     spark = df.sparkSession
-    path = shared_dir(spark, "ledgerwatch", "run-tables", uuid.uuid4().hex)
+    folder = shared_dir(spark, "ledgerwatch", "run-tables", _RUN)
+    if folder not in _run_folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        _run_folders[folder] = path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path = f"{folder}/{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# This program's own folders of run tables.
+_RUN = uuid.uuid4().hex
+_run_folders: dict[str, tuple] = {}
+
+
+def remove_run_tables() -> None:
+    """Delete the tables that ``materialise`` has written in this program.  Results that still read them
+    can't be used any more."""
+    while _run_folders:
+        system, path = _run_folders.popitem()[1]
+        system.delete(path, True)
+
+
+@atexit.register
+def _remove_at_exit() -> None:
+    # Spark may have gone first; what it leaves then goes with the shared folder.
+    with contextlib.suppress(Py4JError, OSError):
+        remove_run_tables()

@@ -25,7 +25,7 @@ CASES = {
     "select_period": rules_sql.PERIOD_ROWS_SQL,
     "classify_flows": rules_sql.PERIOD_FLOWS_SQL,
     **rules_sql.RULE_SQL,
-    **{k: v for k, v in reports_sql.REPORT_SQL.items() if k not in ("screen", "write_reports")},
+    **reports_sql.REPORT_SQL,
     **analytics_sql.ANALYTICS_SQL,
 }
 
