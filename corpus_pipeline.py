@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before it kept.  ``run`` applies them all and
-stores every stage's result as a table in the shared folder, so that a stage that is
-interrupted starts again from there.
+stores every stage's result as a table in the shared folder, so that a lost executor
+never sends a later stage back to the documents.
 """
 
 from __future__ import annotations

@@ -54,12 +54,18 @@ def run_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarr
     return total
 
 
+def _ends(column: pa.LargeBinaryArray) -> np.ndarray:
+    return np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+
+
 def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of rows of a string column with about ``block_bytes`` of text (one row at least):
     ``(first row, end row, bytes, offsets of the rows in bytes)``.  A null has no bytes."""
-    column = column.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = column.buffers()
-    ends = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
+    column = column.cast(pa.large_binary())
+    # Nulls seldom have bytes; filling them in copies all texts.
+    if column.null_count and np.diff(_ends(column))[column.is_null().to_numpy(False)].any():
+        column = column.fill_null(b"")
+    ends, data = _ends(column), column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
     row = 0
     while row < len(column):

@@ -39,7 +39,7 @@ class ByteTokenizer:
     pieces of a block are encoded in one go and remembered, up to ``remember`` of usual length or one block's,
     and every text gathers its pieces' ids."""
 
-    def __init__(self, definition: str, remember: int = 500_000):
+    def __init__(self, definition: str, remember: int = 200_000):
         self.remember = remember
         self._forget()
         spec = json.loads(definition)
