@@ -13,6 +13,9 @@ are ever computed:
    near copies are joined by that alone, without pairs among them.
 4. What is still apart within a block is compared unless the sizes, or the overlaps with the
    same central document, already rule a link out.
+5. All links now lie within the groups found, the only parts of the product that hold any.  Each
+   is multiplied out block by block, which gives every document's number of links; tasks pass on
+   sums, not pairs.
 
 Texts with equal n-gram sets count as one row until the end.  Sets are named and n-grams
 compared by 64-bit hashes.
@@ -35,6 +38,11 @@ from ledgerwatch.session import materialise
 FIRST_BLOCK = 0.3
 # Set ids are broadcast up to this many bytes, and shuffled beyond.
 BROADCAST_BYTES = 64 << 20
+# A block of the product holds about this many n-grams.  A short set counts as LEAST_GRAMS, so that a
+# block has a bounded number of rows as well.
+BLOCK_GRAMS, LEAST_GRAMS = 1 << 20, 512
+# Blocks are multiplied in tiles of so many rows, and so many columns at a time.
+TILE_ROWS, TILE_COLUMNS = 256, 1024
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -166,27 +174,115 @@ def _links(parts: DataFrame, percent: int) -> DataFrame:
     return near.unionByName(further.select("a", "b"))
 
 
+def _linked_copies(row: np.ndarray, gram: np.ndarray, n: np.ndarray, copies: np.ndarray, left: np.ndarray,
+                   right: np.ndarray, percent: int) -> np.ndarray:
+    """How many copies the sets linked to each set have in all, by the product of two blocks.
+
+    ``row`` and ``gram`` are the matrix entries.  ``left`` and ``right`` are the rows of the two blocks, by
+    rising size ``n``; they are equal on the diagonal.  Tiles are cut to the sizes that can be linked."""
+    names, column = np.unique(gram, return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    tiles = []
+    for at in range(0, len(left), TILE_ROWS):
+        sizes = n[left[at:at + TILE_ROWS]]
+        tiles.append((slice(at, at + TILE_ROWS), slice(np.searchsorted(n[right], -(-sizes[0] * percent // 100)),
+                                                       np.searchsorted(n[right], sizes[-1] * 100 // percent, "right"))))
+    overlap = np.zeros((len(left), len(right)))
+    for first in range(0, len(names), TILE_COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + TILE_COLUMNS]))
+        entries = np.zeros((len(n), min(TILE_COLUMNS, len(names) - first)), np.float32)
+        entries[row[part], column[part] - first] = 1
+        a, b = entries[left], entries[right]
+        for rows, others in tiles:
+            overlap[rows, others] += a[rows] @ b[others].T
+    linked = 100 * overlap >= percent * (n[left][:, None] + n[right] - overlap)
+    found = np.zeros(len(n), np.int64)
+    if np.array_equal(left, right):
+        np.fill_diagonal(linked, False)
+    else:
+        found[right] = copies[left] @ linked
+    found[left] += linked @ copies[right]
+    return found
+
+
+def _multiply(percent: int):
+    """Two blocks of one large group, or any number of small groups, each by itself."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("component", "ascending"), ("n", "ascending")])
+        ids, component, n, copies, block = (table.column(c).to_numpy() for c in ("set_id", "component", "n", "copies", "block"))
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        lists = table.column("shared").combine_chunks()
+        grams, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        begin = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(component)) + 1, [len(ids)]])
+        found = np.zeros(len(ids), np.int64)
+        for first, end in zip(cuts[:-1], cuts[1:]):
+            own = slice(first, end)
+            found[own] = _linked_copies(
+                np.repeat(np.arange(end - first), lengths[own]), grams[begin[first]:begin[end]], n[own], copies[own],
+                np.flatnonzero(block[own] == low), np.flatnonzero(block[own] == high), percent)
+        return pa.table({"set_id": ids, "links": found})
+
+    return run
+
+
+def _link_counts(parts: DataFrame, groups: DataFrame, copies: DataFrame, percent: int, block_grams: int) -> DataFrame:
+    """``(set_id, links)``: for every set in a group, the documents whose set is another and linked to it."""
+    weight = F.greatest("m", F.lit(LEAST_GRAMS))
+    sizes = materialise(parts.select("set_id", "m").join(groups, "set_id").groupBy("component")
+                        .agg(F.sum(weight).alias("grams")).withColumn("blocks", F.ceil(F.col("grams") / block_grams)))
+    small = sizes.filter("blocks = 1").agg(F.sum("grams")).first()[0] or 0
+    # Small groups share tasks.
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(small // block_grams + 1))).otherwise(F.col("component"))
+    placed = groups.join(sizes, "component").select(
+        "set_id", "component", task.alias("task"), F.pmod(F.xxhash64("set_id"), "blocks").alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    members = parts.select("set_id", "n", "shared").join(copies, "set_id").join(placed, "set_id") \
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    return members.groupBy("task", "low", "high").applyInArrow(_multiply(percent), "set_id long, links long") \
+        .groupBy("set_id").agg(F.sum("links").alias("links"))
+
+
+def _groups(documents: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document's set, the parts of sets that others have too, and ``(set_id, component)`` of linked sets."""
+    listed = materialise(_document_sets(documents, size))
+    parts = materialise(_shared_parts(_promising_sets(documents, listed, size, percent), percent))
+    return listed, parts, connected_components(_links(parts, percent)).withColumnRenamed("node", "set_id")
+
+
+def _named(listed: DataFrame, groups: DataFrame) -> DataFrame:
+    """``listed`` with the columns of ``groups`` and ``component_id``, the smallest id in the document's group."""
+    grouped = listed.join(groups, "set_id", "left") \
+        .withColumn("group", F.when(F.col("n") > 0, F.coalesce("component", "set_id")))
+    names = grouped.filter("`group` is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"),
+                                                                    F.count("*").alias("c")).filter("c > 1").drop("c")
+    return grouped.join(names, "group", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def _columns(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+
+
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", block_grams: int = BLOCK_GRAMS) -> DataFrame:
     """The group of every document under links of Jaccard similarity ``percent`` or more.
 
     A document's set holds its distinct runs of ``size`` words (runs of anything but ASCII
     white space, A-Z lower-cased); with fewer words, the whole sequence as one.  Returns
-    ``doc_id``, ``n_shingles`` (the set's size) and ``component_id``, the smallest id reachable by
-    links, per input row.  Null texts and texts without words have an empty set and are linked
-    to nothing.  Rows that repeat an id are compared each by its own text; a null id never
-    names a group that has another.  Other columns are ignored.
+    ``doc_id``, ``n_shingles`` (the set's size), ``component_id``, the smallest id reachable by
+    links, and ``n_links``, the other rows linked directly, per input row.  Null texts and texts
+    without words have an empty set and are linked to nothing.  Rows that repeat an id are compared
+    each by its own text; a null id never names a group that has another.  Other columns are ignored.
     """
-    documents = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    listed = materialise(_document_sets(documents, size))
-    parts = materialise(_shared_parts(_promising_sets(documents, listed, size, percent), percent))
-    groups = connected_components(_links(parts, percent)).withColumnRenamed("node", "set_id")
-    grouped = listed.join(groups, "set_id", "left").select(
-        "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("group"))
-    names = grouped.filter("`group` is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"),
-                                                                    F.count("*").alias("c")).filter("c > 1").drop("c")
-    return grouped.join(names, "group", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    listed, parts, groups = _groups(_columns(documents, id_col, text_col), size, percent)
+    copies = materialise(listed.filter("n > 0").groupBy("set_id").agg(F.count("*").alias("copies")))
+    links = _link_counts(parts, groups, copies, percent, block_grams)
+    known = materialise(copies.join(groups, "set_id", "left").join(links, "set_id", "left"))
+    return _named(listed, known).select(
+        "doc_id", F.col("n").alias("n_shingles"), "component_id",
+        F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"))
 
 
 def without_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -194,7 +290,8 @@ def without_near_duplicates(documents: DataFrame, size: int = 5, percent: int =
     """``documents`` with one row of every group that ``similar_documents`` finds: the smallest id.
 
     Of rows that repeat an id one stays.  Rows without id stay, as nothing tells them apart."""
-    groups = materialise(similar_documents(documents, size, percent, id_col, text_col))
+    listed, _, groups = _groups(_columns(documents, id_col, text_col), size, percent)
+    groups = materialise(_named(listed, groups).select("doc_id", "component_id"))
     extra = materialise(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct())
     repeated = materialise(groups.filter("doc_id is not null").groupBy(F.col("doc_id").alias(id_col)).count()
                            .filter("count > 1").select(id_col))

@@ -48,17 +48,20 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_similar_documents_equal_brute_force(spark):
+@pytest.mark.parametrize("block_grams", [ngram_join.BLOCK_GRAMS, 2048])  # the second cuts groups into several blocks
+def test_similar_documents_equal_brute_force(spark, block_grams):
     texts = near_copies()
     sets = [shingles(t) for t in texts]
+    linked = lambda a, b: bool(a) and 100 * len(a & b) >= 80 * len(a | b)
+    links = [sum(linked(a, b) for b in sets) - bool(a) for a in sets]
     group = list(range(len(sets)))
     for _ in sets:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets[:i]):
-                if a and 100 * len(a & b) >= 80 * len(a | b):
+                if linked(a, b):
                     group[i] = group[j] = min(group[i], group[j])
-    found = ngram_join.similar_documents(frame(spark, texts)).collect()
-    assert sorted(map(tuple, found)) == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
+    found = ngram_join.similar_documents(frame(spark, texts), block_grams=block_grams).collect()
+    assert sorted(map(tuple, found)) == [(i, len(s), g, k) for i, (s, g, k) in enumerate(zip(sets, group, links))]
     kept = ngram_join.without_near_duplicates(frame(spark, texts))
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group)) and kept.columns[1] == "text"
 
