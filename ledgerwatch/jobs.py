@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.config import Period, ScreenConfig
 from ledgerwatch.operators import cleaning
 from ledgerwatch.operators.rules import ROW_FLAGS
-from ledgerwatch.plans import analytics, anomaly, backfill, cases, tracing
+from ledgerwatch.plans import analytics, anomaly, backfill, cases, learning, tracing
 from ledgerwatch.plans import period as periodplans
 from ledgerwatch.plans.screen import Screening, read_report, write_reports as _write_reports, screen as _screen
 from ledgerwatch.session import shared_dir
@@ -321,6 +321,12 @@ def rule_effectiveness(spark, data_dir):
     return cases.rule_effectiveness(_runs(spark, data_dir)[1], _case_outcomes(spark, data_dir), weights)
 
 
+def learned_rule_weights(spark, data_dir):
+    """The weight that each rule earned in the cases of June, beside the one set by hand."""
+    found = learning.decided_cases(_runs(spark, data_dir)[1], _case_outcomes(spark, data_dir))
+    return learning.learn_weights(found, _inputs(spark, data_dir, ["weights"]).weights)
+
+
 def scan_folder(spark, folder):
     """Every postings file anywhere under ``folder`` as one table."""
     return read_folder(spark, folder, "postings")
