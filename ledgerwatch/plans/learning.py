@@ -27,22 +27,25 @@ def decided_cases(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
         .select("account_id", (F.col("outcome") == "confirmed").cast("double").alias("confirmed"), *ALL_FLAGS)
 
 
-def learn_weights(cases: DataFrame, weights: DataFrame, penalty: float = 0.01) -> DataFrame:
-    """``(flag_name, weight, set_by_hand)`` for each rule: the learned weight and that in ``weights``.
+def learn_weights(cases: DataFrame, weights: DataFrame, penalty: float = 0.01, prior_cases: int = 100) -> DataFrame:
+    """``(flag_name, weight, set_by_hand)`` for each rule: the learned weight and that in ``weights``, null without one.
 
-    ``penalty`` holds back the weights of rules with few cases.  While all ``cases`` have one outcome, or
-    there are none, or no flag speaks for a confirmed case, nothing can be learned and the weights set by hand stay."""
+    ``penalty`` holds back the weights of rules with few cases.  The weights set by hand count as much as
+    ``prior_cases`` cases, so that a handful of cases changes little.  They stay while all cases have
+    one outcome, or there are none, or no flag speaks for a confirmed case."""
     by_hand = dict(weights.filter(F.col("flag_name").isin(*ALL_FLAGS)).select("flag_name", "weight").collect())
     total = sum(w or 0.0 for w in by_hand.values()) or 100.0
     earned = [0.0] * len(ALL_FLAGS)
-    low, high = cases.agg(F.min("confirmed"), F.max("confirmed")).first()
+    low, high, count = cases.agg(F.min("confirmed"), F.max("confirmed"), F.count("*")).first()
     if low != high:
         flags = array_to_vector(F.array(*[F.col(f).cast("double") for f in ALL_FLAGS]))
         model = LogisticRegression(featuresCol="flags", labelCol="confirmed", regParam=penalty, standardization=False,
                                    lowerBoundsOnCoefficients=Matrices.dense(1, len(ALL_FLAGS), [0.0] * len(ALL_FLAGS)))
         earned = model.fit(cases.select("confirmed", flags.alias("flags"))).coefficients.toArray().tolist()
     share = sum(earned)
-    rows = [(f, total * e / share if share > 0 else by_hand.get(f), by_hand.get(f)) for f, e in zip(ALL_FLAGS, earned)]
+    trust = count / (count + prior_cases) if share > 0 else 0.0
+    rows = [(f, trust * total * e / (share or 1.0) + (1 - trust) * (by_hand.get(f) or 0.0), by_hand.get(f))
+            for f, e in zip(ALL_FLAGS, earned)]
     return cases.sparkSession.createDataFrame(rows, "flag_name string, weight double, set_by_hand double")
 
 

@@ -29,11 +29,14 @@ def made_up_cases(spark, n, seed):
 
 
 def test_learned_weights_rank_new_cases_better(spark, weights):
-    learned = learning.learn_weights(made_up_cases(spark, 1500, 1), weights)
+    known = made_up_cases(spark, 1500, 1)
+    learned = learning.learn_weights(known, weights)
     found = {r["flag_name"]: r["weight"] for r in learned.collect()}
-    assert list(found) == list(ALL_FLAGS) and min(found.values()) >= 0 and found[MISLEADING] == 0
+    assert list(found) == list(ALL_FLAGS) and min(found.values()) >= 0
     assert sorted(found, key=found.get)[-2:] == sorted(TELLING, key=TELLING.get)
     assert math.isclose(sum(found.values()), sum(1 + i % 5 for i in range(24)))
+    unmixed = learning.learn_weights(known, weights, prior_cases=0)
+    assert unmixed.filter(unmixed["flag_name"] == MISLEADING).first()["weight"] == 0
     new = made_up_cases(spark, 1500, 2)
     assert learning.ranking_quality(new, learned) > learning.ranking_quality(new, weights) + 0.05
 
@@ -41,7 +44,7 @@ def test_learned_weights_rank_new_cases_better(spark, weights):
 def test_weights_stay_while_nothing_can_be_learned(spark, weights):
     cases = made_up_cases(spark, 50, 3)
     for some in (cases.limit(0), cases.filter("confirmed = 1")):
-        assert all(r["weight"] == r["set_by_hand"] for r in learning.learn_weights(some, weights).collect())
+        assert all(r["weight"] == (r["set_by_hand"] or 0) for r in learning.learn_weights(some, weights).collect())
 
 
 def test_cases_take_the_flags_of_their_run(spark):
