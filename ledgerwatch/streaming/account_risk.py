@@ -4,7 +4,7 @@ Each micro-batch merges its postings into the deduplicated ledger table (an
 insert-only merge, safe to replay) and re-scores every account over the seven days
 that end at the latest booking seen so far, with the static dimension, loan register,
 weights and house accounts.  Scores are appended with the batch id and the period end;
-readers take each account's latest score.  Re-scoring reads the whole ledger table, so
+readers take each account's latest score.  Re-scoring cleans the last months of the ledger again, so
 this suits micro-batches of minutes, not seconds.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.config import Period, ScreenConfig
+from ledgerwatch.plans.period import decisive_postings
 from ledgerwatch.plans.screen import Screening
 from ledgerwatch.sources import tables
 from ledgerwatch.sources.exports import Inputs
@@ -31,7 +32,7 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
     latest = ledger.agg(F.max("booked_at")).collect()[0][0]
     if latest is None:
         return
-    run = Screening(Inputs(postings=ledger, loans=static.loans, signups=static.signups,
+    run = Screening(Inputs(postings=decisive_postings(ledger, latest - WINDOW), loans=static.loans, signups=static.signups,
                            profiles=static.profiles, weights=static.weights,
                            house_accounts=static.house_accounts), config, Period(latest - WINDOW, latest))
     run.account_risk.select("account_id", "risk_score", "risk_level") \

@@ -10,6 +10,7 @@ import pytest
 
 from ledgerwatch import schemas
 from ledgerwatch.operators import cleaning
+from ledgerwatch.plans.period import decisive_postings
 from ledgerwatch.session import shared_dir
 from ledgerwatch.streaming import resolution, velocity
 from tests.rows import CONFIG
@@ -75,6 +76,17 @@ def test_new_tokens_probe_the_index_alone(spark):
     assert [r["txn_id"] for r in found.collect()] == [1]
 
 
+def test_only_deciding_postings_are_screened(spark):
+    """Old originals shrink to one per account, at its latest time; old reversal entries and recent postings stay."""
+    old = datetime(2025, 1, 2, 9)
+    rows = [_posting(1, old, "-5.00", "to a shop"), _posting(2, old + timedelta(days=3), "-6.00", "to a friend"),
+            _posting(3, old + timedelta(days=5), "5.00", "RVSL_ETRN_1"), _posting(4, MORNING, "-7.00", "to a shop")]
+    kept = decisive_postings(spark.createDataFrame(rows, schemas.POSTINGS), MORNING)
+    assert kept.columns == schemas.POSTINGS.fieldNames()
+    assert sorted((r["txn_id"], r["booked_at"], r["notes"]) for r in kept.collect()) == [
+        (2, old + timedelta(days=3), None), (3, old + timedelta(days=5), "RVSL_ETRN_1"), (4, MORNING, "to a shop")]
+
+
 def test_alerts_carry_the_rule_flags_and_go_when_reversed(spark):
     night = datetime(2026, 3, 2, 2)
     rows = [_posting(1, night, "-50.00", "to a friend"), _posting(2, night, "-60.00", "to a shop")]

@@ -39,6 +39,13 @@ def test_ledger_merge_is_idempotent_and_order_free(spark):
     assert tables.read_quarantine(spark, one).count() == tables.read_quarantine(spark, two).count() == 1
 
 
+def test_ledger_merge_writes_few_files_a_day(spark):
+    table = _fresh(spark, "ledger")
+    tables.merge_postings(spark, table, load_inputs(spark, _sf001(), ["postings"]).postings.repartition(4))
+    ledger = tables._ledger_by_day(spark, table)
+    assert len(ledger.inputFiles()) == ledger.select("booked_date").distinct().count() > 1
+
+
 def test_account_upsert(spark):
     table = _fresh(spark, "accounts")
     dim = jobs.account_dimension(spark, _sf001())
