@@ -76,6 +76,22 @@ def test_new_tokens_probe_the_index_alone(spark):
     assert [r["txn_id"] for r in found.collect()] == [1]
 
 
+def test_a_large_part_of_the_index_is_written_by_several_tasks(spark):
+    """All the made-up narrations have the same blocks."""
+    rows = [_posting(i, MORNING, "-5.00", "to a shop|KT0017841A2B3C|x") for i in range(3000)]
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.files.maxPartitionBytes": "4k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    try:
+        state = _stream(spark, [rows])
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    index = resolution._read(spark, state, "blocks")
+    assert len(index.inputFiles()) > index.select("part").distinct().count()
+
+
 def test_only_deciding_postings_are_screened(spark):
     """Old originals shrink to one per account, at its latest time; old reversal entries and recent postings stay."""
     old = datetime(2025, 1, 2, 9)
