@@ -1,8 +1,8 @@
 """Re-run the daily screen for every day of a date range, resumable after a stop.
 
-The cleaned ledger does not depend on the period, so it is built once and shared by
-every run.  Each run date writes its own partition folder (``run_date=YYYY-MM-DD``),
-replacing only that folder, and then a completion marker; on restart, dates with a
+The cleaned ledger does not depend on the period, so it is built once, from the postings that can
+matter to the dates to run, and shared by every run.  Each run date writes its own partition folder
+(``run_date=YYYY-MM-DD``), replacing only that folder, and then a completion marker; on restart, dates with a
 marker are skipped, and a date stopped midway is simply written again.  A run leaves its account scores
 with all flags, and the flagged postings of the accounts in alert.  Runs are
 submitted from a small thread pool so that the scheduler can overlap their stages.
@@ -11,6 +11,7 @@ submitted from a small thread pool so that the scheduler can overlap their stage
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.config import Period
 from ledgerwatch.operators.rules import ALL_FLAGS, ROW_FLAGS
+from ledgerwatch.plans.period import decisive_postings
 from ledgerwatch.plans.screen import Screening
 from ledgerwatch.session import materialise
 from ledgerwatch.sources.tables import _exists
@@ -40,13 +42,12 @@ def backfill(base: Screening, out_dir: str, first: date, last: date, redo: bool
     """Account scores for every run date in ``[first, last]`` as
     ``(run_date, account_id, risk_score, risk_level)`` and one column per flag."""
     spark = base.inputs.postings.sparkSession
-    base.screening_ledger  # build the shared ledger once, before the runs fan out
 
     def done(d: date) -> bool:
         return _exists(spark, f"{out_dir}/_completed/run_date={d.isoformat()}/_SUCCESS")
 
     def one(d: date) -> None:
-        run = base.for_period(period_for(d))
+        run = shared.for_period(period_for(d))
         accounts = materialise(run.account_risk.select("account_id", "risk_score", "risk_level", *ALL_FLAGS))
         alerted = accounts.filter(F.col("risk_level").isin(*ALERT_LEVELS)).select("account_id")
         flagged = run.flagged.filter(F.greatest(*[F.col(f) for f in ROW_FLAGS])).join(alerted, "account_id", "left_semi")
@@ -56,6 +57,10 @@ def backfill(base: Screening, out_dir: str, first: date, last: date, redo: bool
             .write.mode("overwrite").parquet(f"{out_dir}/_completed/run_date={d.isoformat()}")
 
     todo = [d for d in run_dates(first, last) if redo or not done(d)]
+    if todo:
+        postings = decisive_postings(base.inputs.postings, period_for(todo[0]).start)
+        shared = Screening(replace(base.inputs, postings=postings), base.config, base.period)
+        shared.screening_ledger  # build the shared ledger once, before the runs fan out
     with ThreadPoolExecutor(max_workers=workers) as pool:
         list(pool.map(one, todo))
     return _read(spark, out_dir, "accounts", first, last).select("run_date", "account_id", "risk_score", "risk_level", *ALL_FLAGS)

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from ledgerwatch import jobs
+from ledgerwatch.operators.rules import ALL_FLAGS
 from ledgerwatch.plans import backfill
 from ledgerwatch.session import shared_dir
 from ledgerwatch.sources import tables
@@ -61,6 +62,17 @@ def test_account_upsert(spark):
     assert tables.read_accounts(spark, table).filter(F.col("account_id") == acct).collect()[0]["tier"] == 9
 
 
+def test_finished_backfill_cleans_no_ledger(spark):
+    """The scores of the one finished date are made up."""
+    out, day, base = _fresh(spark, "backfill"), date(2026, 6, 10), jobs.screening(spark, _sf001())
+    flags = spark.range(1).select(F.lit("A").alias("account_id"), F.lit(1.0).alias("risk_score"), F.lit("Low").alias("risk_level"),
+                                  *[F.lit(0).alias(f) for f in ALL_FLAGS])
+    flags.write.parquet(f"{out}/accounts/run_date={day}")
+    flags.write.parquet(f"{out}/_completed/run_date={day}")
+    assert [r["account_id"] for r in backfill.backfill(base, out, day, day).collect()] == ["A"]
+    assert "screening_ledger" not in vars(base)
+
+
 def test_backfill_resumes_without_duplicates(spark):
     out = _fresh(spark, "backfill")
     base = jobs.screening(spark, _sf001())
