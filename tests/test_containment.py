@@ -1,5 +1,6 @@
 """Finding words within texts, against brute force.  All texts are made up for the test."""
 
+import itertools
 import random
 
 import pytest
@@ -37,3 +38,26 @@ def test_a_shared_prefix_does_not_multiply_rows(spark):
     met = containment.text_blocks(texts, "text", 14, 14).join(places, "block")
     assert met.count() <= 4 * 1000
     assert containment.texts_containing(texts, words).count() == 1000
+
+
+def test_many_words_and_common_blocks(spark, monkeypatch):
+    """Words too many to broadcast, and blocks that are spread over tasks, give the same pairs."""
+    monkeypatch.setattr(containment, "FEW_WORDS", 0)
+    monkeypatch.setattr(containment, "SAMPLED", 0.5)
+    test_pairs_equal_brute_force(spark, "ab")
+
+
+@pytest.mark.parametrize("few", [20_000, 0])
+def test_texts_are_never_broadcast(spark, few, monkeypatch, tmp_path):
+    """Stored texts are small for the planner, and smaller than the words here; their blocks are not."""
+    monkeypatch.setattr(containment, "FEW_WORDS", few, raising=False)
+    spark.range(300).select("id", F.lit("to a shop|KT001784100042|done").alias("text")).write.parquet(f"{tmp_path}/texts")
+    words = spark.range(3000).select(F.concat(F.lit("KT0017841"), F.lpad(F.col("id").cast("string"), 5, "0")).alias("word"))
+    found = containment.texts_containing(spark.read.parquet(f"{tmp_path}/texts"), words)
+    found.collect()
+    lines = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*"))
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = itertools.takewhile(lambda x: depth(x) > depth(line), lines[i + 1:])
+            assert not any("FileScan" in x for x in below)
