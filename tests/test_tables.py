@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwatch import jobs
 from ledgerwatch.operators.rules import ALL_FLAGS
 from ledgerwatch.plans import backfill
+from ledgerwatch.plans import flags as flagplans
 from ledgerwatch.session import shared_dir
 from ledgerwatch.sources import tables
 from ledgerwatch.sources.exports import load_inputs
@@ -86,3 +87,17 @@ def test_backfill_resumes_without_duplicates(spark):
         .select("account_id", "risk_score", "risk_level")
     got = more.filter(F.col("run_date") == date(2026, 6, 12)).select(*direct.columns)
     assert sorted(direct.collect()) == sorted(got.collect())
+
+
+def test_dates_that_run_together_score_as_alone(spark, monkeypatch):
+    """The rules go over the postings once for all dates, and each date still has its own week."""
+    base, calls = jobs.screening(spark, _sf001()), []
+    flag = flagplans.flag_transactions
+    monkeypatch.setattr(flagplans, "flag_transactions", lambda ctx: calls.append(ctx) or flag(ctx))
+    days = backfill.run_dates(date(2026, 6, 8), date(2026, 6, 14))
+    found = backfill.backfill(base, _fresh(spark, "backfill"), days[0], days[-1])
+    assert len(calls) == 1
+    columns = ["account_id", "risk_score", "risk_level", *ALL_FLAGS]
+    for day in (days[0], days[3]):
+        alone = base.for_period(backfill.period_for(day)).account_risk.select(*columns)
+        assert sorted(found.filter(F.col("run_date") == day).select(*columns).collect()) == sorted(alone.collect())
