@@ -79,10 +79,16 @@ class Screening:
     def enriched(self) -> DataFrame:
         return self.screening_ledger.select(*cleaning.ENRICHED_COLUMNS)
 
+    @cached_property
+    def rows_once(self) -> DataFrame:
+        """The reporting period's rows, written once so that no rule scans the history; of several periods, each row once."""
+        return materialise(periodplans.select_period(self.screening_ledger, self.period))
+
     @cached_property
     def period_rows(self) -> DataFrame:
-        """The reporting period's rows, written once so that no rule scans the history."""
-        rows = materialise(periodplans.select_period(self.screening_ledger, self.period))
+        return self._each_period(self.rows_once)
+
+    def _each_period(self, rows: DataFrame) -> DataFrame:
         return periodplans.each_period(rows, self.periods) if self.periods else rows
 
     @cached_property
@@ -93,7 +99,9 @@ class Screening:
             dimension=self.dimension,
             config=self.config,
             own_accounts=self.inputs.house_accounts,
-            by=("run_date",) if self.periods else ())
+            by=("run_date",) if self.periods else (),
+            rows_once=self.rows_once,
+            each_period=self._each_period)
 
     # ------------------------------------------------------------ rules
     def rule(self, key: str, **params) -> DataFrame:
