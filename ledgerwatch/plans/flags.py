@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.rules import (ALL_FLAGS, ROW_FLAGS, RULES, TIMELINE_RULES, RuleContext,
                                          timeline_rules)
 from ledgerwatch.schemas import TOTAL
+from ledgerwatch.session import materialise
 
 
 def flag_transactions(ctx: RuleContext) -> DataFrame:
-    """Every period row with one boolean per row-level rule.
+    """Every period row with one boolean per row-level rule; of several periods, only rows that a rule may have flagged.
 
     Row predicates are evaluated as columns in place.  The rules on an account's timeline are
     found together.  The other rules each yield the ids they flag; those id sets are unioned, folded to one row per flagged id with a
@@ -24,6 +25,12 @@ def flag_transactions(ctx: RuleContext) -> DataFrame:
     alone = [r.run(ctx).select(*ctx.by, "txn_id", F.lit(r.key).alias("rule")) for r in derived if r.key not in TIMELINE_RULES]
     hits = reduce(DataFrame.unionByName, alone, timeline_rules(ctx).select(*ctx.by, "txn_id", "rule")).groupBy(*ctx.by, "txn_id").agg(
         *[F.bool_or(F.col("rule") == r.key).alias(r.flag) for r in derived])
+    if ctx.by:
+        # Most rows aren't flagged in any period: they go before each row is dealt to its periods.
+        hits = materialise(hits)
+        ids = hits.select("txn_id", F.lit(True).alias("_hit")).distinct()
+        rows = ctx.rows_once.join(ids, "txn_id", "left").filter(reduce(Column.__or__, predicates.values(), F.col("_hit").isNotNull()))
+        period = ctx.each_period(rows.drop("_hit"))
     out = period.withColumns(predicates).join(hits, [*ctx.by, "txn_id"], "left")
     return out.withColumns({f: F.coalesce(F.col(f), F.lit(False)) for f in ROW_FLAGS if f not in predicates})
 

@@ -1,11 +1,15 @@
 """Physical-plan properties of the screening run."""
 
 import re
+from dataclasses import replace
+from datetime import date, timedelta
 
 from ledgerwatch import jobs
+from ledgerwatch.config import Period
 from ledgerwatch.operators import rules, timeline
 from ledgerwatch.plans.flags import flag_transactions
-from ledgerwatch.plans.period import select_period
+from ledgerwatch.plans.period import each_period, select_period
+from tests.rows import DAY, HOUR, MIN, T0, context, frame, ids, row
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -49,3 +53,20 @@ def test_all_rules_together_need_few_shuffles(spark, sf01, monkeypatch):
         store = module.materialise
         monkeypatch.setattr(module, "materialise", lambda df, store=store: stored.append(shuffles(df)) or store(df))
     assert shuffles(flag_transactions(ctx)) + sum(stored) <= 40
+
+
+def test_rows_that_no_rule_flags_are_not_dealt_to_the_periods(spark):
+    start, week = T0 - DAY, 7 * DAY
+    periods = {date(2026, 6, 9 + i): Period(start + i * HOUR, start + i * HOUR + week) for i in range(3)}
+    quiet = [row(i, at=10 * i * MIN, amount=10, receiver_account=f"R{i}", receiver_bank="OTHER") for i in range(20)]
+    burst = [row(100 + i, at=i * timedelta(seconds=20), amount=2_000_000, account="B") for i in range(6)]
+    once, dealt = frame(spark, quiet + burst), set()
+
+    def deal(rows):
+        dealt.update(ids(rows))
+        return each_period(rows, periods)
+
+    ctx = replace(context(spark, quiet + burst), period=each_period(once, periods), by=("run_date",), rows_once=once, each_period=deal)
+    found = flag_transactions(ctx).filter("flag_high_velocity").select("run_date", "txn_id").collect()
+    assert sorted(map(tuple, found)) == [(run, r["txn_id"]) for run in periods for r in burst]
+    assert dealt == {r["txn_id"] for r in burst}
